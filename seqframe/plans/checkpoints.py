@@ -168,3 +168,16 @@ SELECT prompt_id,
          list_transform(range(length(alphabet)), lambda j: CASE WHEN list_position(string_split(alphabet, ''), c) - 1 = j THEN 1 ELSE 0 END::TINYINT)) AS one_hot
 FROM j WHERE {_UNKNOWN_SQL} = 0
 """
+
+
+def checked_weights(spark: SparkSession, tables_dir: str, ckpt_id: int, kind: str) -> dict:
+    """Weights of a checkpoint after checking it is valid and of `kind`.
+
+    Raises ValueError otherwise, so no job scores with a broken model.
+    """
+    from seqframe.sources.checkpoints import load_weights
+
+    report = checkpoint_validity(spark, tables_dir).where(F.col("ckpt_id") == int(ckpt_id)).collect()
+    if not report or report[0]["kind"] != kind or not report[0]["valid"]:
+        raise ValueError(f"checkpoint {ckpt_id} is not a valid {kind}")
+    return load_weights(load(spark, tables_dir, "model_tensors"), ckpt_id)
