@@ -27,7 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming progress write below this folder,
     which the cluster configuration names.  It must be set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return root

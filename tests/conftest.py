@@ -31,10 +31,11 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    # The cluster names the shared checkpoint folder; a local run sets its own.
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        session = session.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    session = session.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
