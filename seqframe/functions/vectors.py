@@ -1,4 +1,9 @@
-"""Array expressions for scores and vectors, evaluated in the JVM."""
+"""Array expressions for scores and vectors, evaluated in the JVM.
+
+Only single-pass forms live here.  Normalisations that need a row statistic
+inside a per-element function (softmax, draws) are in `functions.arrays`,
+because Spark re-evaluates such a statistic for every element.
+"""
 
 from __future__ import annotations
 
@@ -43,43 +48,8 @@ def minmax_scale(vec: Column) -> Column:
     return F.when(vec.isNull() | has_bad_element(vec), F.lit(None)).otherwise(scaled)
 
 
-def softmax(vec: Column, temperature: float | Column = 1.0) -> Column:
-    """softmax(y / T) in double, shifted by the maximum so it never overflows.
-
-    A null vector or one holding null or NaN gives null; an empty one stays
-    empty.  T must be above 0.
-    """
-    if not isinstance(temperature, Column) and not temperature > 0:
-        raise ValueError("temperature must be above 0")
-    t = temperature if isinstance(temperature, Column) else F.lit(float(temperature))
-    y = F.transform(vec, lambda x: x.cast("double") / t)
-    top = F.array_max(y)
-    ex = F.transform(y, lambda x: F.exp(x - top))
-    total = array_sum(ex)
-    probs = F.transform(ex, lambda x: x / total)
-    return F.when(vec.isNull() | has_bad_element(vec), F.lit(None)).otherwise(probs)
-
-
 def log_sum_exp(vec: Column) -> Column:
     """ln(sum(exp(z))) computed stably in double."""
     v = as_double_array(vec)
     top = F.array_max(v)
     return top + F.log(array_sum(F.transform(v, lambda x: F.exp(x - top))))
-
-
-def sample_index(probs: Column, u: Column) -> Column:
-    """Smallest i with p_0 + ... + p_i > u, or the last index if none."""
-    init = F.struct(
-        F.lit(0.0).cast("double").alias("s"), F.lit(-1).alias("i"), F.lit(0).alias("k")
-    )
-
-    def step(acc, p):
-        s = acc["s"] + p
-        return F.struct(
-            s.alias("s"),
-            F.when((acc["i"] < 0) & (s > u), acc["k"]).otherwise(acc["i"]).alias("i"),
-            (acc["k"] + 1).alias("k"),
-        )
-
-    found = F.aggregate(probs, init, step)["i"]
-    return F.when(found >= 0, found).otherwise(F.size(probs) - 1).cast("int")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqframe.functions import arrays as A
 from seqframe.functions import vectors as V
 from seqframe.functions.hashing import hash_key, md5_uniform
 from seqframe.operators.batches import batch_of
@@ -43,7 +44,7 @@ FROM d
 def temperature_softmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row of scores turned into probabilities at T = 0.5."""
     return _embeddings(spark, tables_dir).select(
-        "vec_id", V.softmax(F.col("embedding"), SOFTMAX_TEMPERATURE).alias("probs")
+        "vec_id", A.softmax(F.col("embedding"), SOFTMAX_TEMPERATURE).alias("probs")
     )
 
 
@@ -62,10 +63,8 @@ SELECT vec_id, {_softmax_sql(SOFTMAX_TEMPERATURE)} AS probs FROM embeddings
 def sample_from_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One index per row drawn from softmax(y / T), keyed by seed and vec_id."""
     emb = _embeddings(spark, tables_dir)
-    probs = V.softmax(F.col("embedding"), DRAW_TEMPERATURE)
     u = md5_uniform(hash_key(DRAW_SEED, F.col("vec_id"), 0))
-    idx = F.when(F.size(F.col("embedding")) > 0, V.sample_index(probs, u))
-    return emb.select("vec_id", F.when(probs.isNotNull(), idx).cast("int").alias("idx"))
+    return emb.select("vec_id", A.sample_softmax(F.col("embedding"), u, DRAW_TEMPERATURE).alias("idx"))
 
 
 SAMPLE_FROM_SCORES_SQL = f"""

@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from seqframe.functions import arrays as AR
 from seqframe.functions import vectors as V
 from seqframe.plans import checkpoints as K
 from seqframe.plans import vectors as P
@@ -34,13 +35,13 @@ def test_job_matches_sql(spark, scale, job, sql):
 def test_softmax_and_scaling_worked_cases(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0, 3.0]), (2, [5.0, 5.0]), (3, []), (4, None)], "id int, v array<double>")
     got = {r["id"]: r for r in df.select(
-        "id", V.softmax(F.col("v"), 1.0).alias("t1"), V.softmax(F.col("v"), 0.5).alias("t05"),
+        "id", AR.softmax(F.col("v"), 1.0).alias("t1"), AR.softmax(F.col("v"), 0.5).alias("t05"),
         V.minmax_scale(F.col("v")).alias("mm"),
     ).collect()}
     assert [round(x, 6) for x in got[1]["t1"]] == [0.090031, 0.244728, 0.665241]
     assert [round(x, 6) for x in got[1]["t05"]] == [0.015876, 0.117310, 0.866813]
     assert got[2]["mm"] == [0.0, 0.0] and got[3]["mm"] == [] and got[4]["mm"] is None
-    big = spark.createDataFrame([([1000.0, 1000.0],)], "v array<double>").select(V.softmax(F.col("v")).alias("p")).first()
+    big = spark.createDataFrame([([1000.0, 1000.0],)], "v array<double>").select(AR.softmax(F.col("v")).alias("p")).first()
     assert big["p"] == [0.5, 0.5]
 
 
