@@ -9,6 +9,7 @@ from seqframe.functions.text import collapse_whitespace
 from seqframe.functions.unicode import nfc
 from seqframe.operators.batches import batch_of, seeded_hash
 from seqframe.operators.order import hash_bucket, with_ordinal
+from seqframe.operators.partitioning import spread
 from seqframe.sources import reviews as R
 from seqframe.sources.tables import load
 
@@ -132,7 +133,7 @@ def split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     carries 32-byte keys instead of whole texts; adaptive execution splits a
     key that many reviews share.
     """
-    rows = R.labelled_reviews(_raw(spark, tables_dir))
+    rows = spread(R.labelled_reviews(_raw(spark, tables_dir)), "review_id")
     keyed = rows.select(
         "review_id", "split", "label", F.sha2(overlap_key(F.col("text")), 256).alias("k"),
         (F.length(overlap_key(F.col("text"))) > 0).alias("non_empty"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqframe.operators import tokens as T
 from seqframe.operators.batches import batch_of, seeded_hash
 from seqframe.operators.order import with_ordinal
+from seqframe.operators.partitioning import spread
 from seqframe.sources import reviews as R
 from seqframe.sources.tables import load
 
@@ -30,7 +31,7 @@ def _vocab(spark: SparkSession, tables_dir: str) -> dict[str, int]:
 
 def tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reviews with input_ids and n_tokens (before truncation)."""
-    rows = _valid(spark, tables_dir).select("review_id", "split", "text", "label")
+    rows = spread(_valid(spark, tables_dir).select("review_id", "split", "text", "label"), "review_id")
     return T.tokenize(rows, _vocab(spark, tables_dir)).drop("text")
 
 
@@ -82,7 +83,7 @@ def review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(split, word): one row per normalised word occurrence of valid reviews."""
-    rows = _valid(spark, tables_dir).select("split", "text")
+    rows = spread(_valid(spark, tables_dir).select("review_id", "split", "text"), "review_id")
     return rows.select("split", F.explode(T.words(F.col("text"))).alias("word"))
 
 
