@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming progress write below this folder,
-    which the cluster configuration names.  It must be set.
+    Jobs that cut lineage or keep state write below this folder, which the
+    cluster configuration names.  Only a local-mode session (one machine)
+    without the setting gets a folder of its own.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    return root
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        global _LOCAL_ROOT
+        if _LOCAL_ROOT is None:
+            _LOCAL_ROOT = tempfile.mkdtemp(prefix="seqframe-")
+        return _LOCAL_ROOT
+    raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+
+
+_LOCAL_ROOT: str | None = None
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
