@@ -46,9 +46,9 @@ def char_vocab(clean: DataFrame, text_col: str = "text") -> DataFrame:
         .distinct()
     )
     # Spark orders strings by their UTF-8 bytes, which is code-point order.
-    return with_ordinal(chars, ["ch"], bucket=F.lit(0)).select(
-        F.col("ordinal").cast("int").alias("idx"), "ch"
-    )
+    # The window spans the alphabet (bounded by Unicode), not the corpus.
+    number = F.row_number().over(Window.orderBy("ch")) - 1
+    return chars.select(number.cast("int").alias("idx"), "ch")
 
 
 def char_counts(clean: DataFrame, text_col: str = "text") -> DataFrame:

@@ -197,8 +197,11 @@ def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = valid(spark, tables_dir).withColumn("_h", seeded_hash(SEED, F.col("review_id")))
     w = Window.partitionBy("split").orderBy("_h", "review_id")
-    ranked = rows.withColumn("rank", F.row_number().over(w) - 1).where(F.col("rank") < SAMPLE_SIZE)
-    return ranked.select("split", "review_id", F.col("rank").cast("int"), "text")
+    # Filtering on the row number itself lets Spark insert a partial top-k
+    # (WindowGroupLimit) before the shuffle, so a split never lands whole in
+    # one task.
+    ranked = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= SAMPLE_SIZE)
+    return ranked.select("split", "review_id", (F.col("_rn") - 1).cast("int").alias("rank"), "text")
 
 
 SAMPLE_REVIEWS_SQL = f"""
