@@ -38,7 +38,7 @@ def test_redaction_matches_python_re(spark, scale):
         assert counts[i]["cleared"] == (n > 0 or n_ans > 0)
 
 
-def _reference_members(name, payload):
+def _stdlib_members(name, payload):
     out = {}
     if name.lower().endswith(".zip"):
         with zipfile.ZipFile(io.BytesIO(payload)) as zf:
@@ -63,7 +63,7 @@ def test_archive_members_and_text_corpus(spark, scale):
     bad = {r["archive_id"] for r in P.unreadable_archives(spark, d).collect()}
     for a in load(spark, d, "archives").collect():
         try:
-            want = _reference_members(a["name"], bytes(a["payload"]))
+            want = _stdlib_members(a["name"], bytes(a["payload"]))
         except Exception:
             assert a["archive_id"] in bad and a["archive_id"] not in by_archive
             continue
