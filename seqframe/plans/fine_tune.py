@@ -1,0 +1,117 @@
+"""Fine-tune a pretrained pooled-embedding classifier end to end.
+
+The model is the token embedding table (checkpoint 6) followed by mean
+pooling over real tokens and the two-logit ReLU head (checkpoint 5); every
+parameter, the embeddings included, is trained.  Each epoch takes at most
+`max_batches` batches of 12 train reviews from the prepared token shards in
+the epoch's seeded order (a bounded set of rows gathered to the driver for
+the Adam steps), then scores every test review on the cluster with the
+updated model broadcast to tasks.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from seqframe.functions import mlp
+from seqframe.operators.batches import seeded_hash
+from seqframe.plans.checkpoints import checked_weights
+from seqframe.plans.models import EMBEDDING_CKPT, SOFTMAX_HEAD_CKPT
+from seqframe.plans.tokens import token_shards
+from seqframe.session import cut_lineage
+
+BATCH, SEED, EPOCHS, MAX_BATCHES, LR = 12, 42, 2, 40, 5e-5
+HISTORY_SCHEMA = "epoch int, train_loss double, train_acc double, test_loss double, test_acc double"
+
+
+def pooled(emb: np.ndarray, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    m = mask.astype(np.float64)
+    return (emb[ids] * m[:, :, None]).sum(axis=1) / m.sum(axis=1, keepdims=True)
+
+
+def step_grads(w: dict, ids: np.ndarray, mask: np.ndarray, y: np.ndarray):
+    """Loss, predictions and gradients for head and embedding table."""
+    feats = pooled(w["emb.w"], ids, mask)
+    head = {k: w[k] for k in mlp.HEAD_TENSORS}
+    loss, pred, grads = mlp.loss_and_grads(head, feats, y)
+    logits, (_, pre, _) = mlp.forward(head, feats)
+    top = logits.max(axis=1, keepdims=True)
+    p = np.exp(logits - top)
+    p /= p.sum(axis=1, keepdims=True)
+    d_logits = p
+    d_logits[np.arange(len(y)), y] -= 1.0
+    d_logits /= len(y)
+    d_feat = ((d_logits @ head["fc2.w"]) * (pre > 0)) @ head["fc1.w"]     # [B, d]
+    m = mask.astype(np.float64)
+    share = m / m.sum(axis=1, keepdims=True)                              # [B, S]
+    d_emb = np.zeros_like(w["emb.w"])
+    np.add.at(d_emb, ids.reshape(-1), (share[:, :, None] * d_feat[:, None, :]).reshape(-1, d_feat.shape[1]))
+    grads["emb.w"] = d_emb
+    return loss, pred, grads
+
+
+def _scorer(spark: SparkSession, w: dict):
+    bc = spark.sparkContext.broadcast(w)
+
+    @pandas_udf("struct<loss: double, correct: boolean>")
+    def score(ids: pd.Series, mask: pd.Series, labels: pd.Series) -> pd.DataFrame:
+        value = bc.value
+        i = np.stack(ids.to_numpy()).astype(np.int64)
+        m = np.stack(mask.to_numpy())
+        y = labels.to_numpy(dtype=np.int64)
+        logits, _ = mlp.forward({k: value[k] for k in mlp.HEAD_TENSORS}, pooled(value["emb.w"], i, m))
+        top = logits.max(axis=1, keepdims=True)
+        loss = np.log(np.exp(logits - top).sum(axis=1)) + top[:, 0] - logits[np.arange(len(y)), y]
+        return pd.DataFrame({"loss": loss, "correct": logits.argmax(axis=1) == y})
+
+    return score
+
+
+def fine_tune(shards: DataFrame, init: dict, epochs: int = EPOCHS, max_batches: int = MAX_BATCHES,
+              lr: float = LR) -> DataFrame:
+    spark = shards.sparkSession
+    w = {k: np.asarray(v, dtype=np.float64).copy() for k, v in init.items()}
+    adam = mlp.Adam(lr, {k: v.shape for k, v in w.items()})
+    history = []
+    train = shards.where(F.col("split") == "train")
+    for epoch in range(1, epochs + 1):
+        rows = (
+            train.withColumn("_h", seeded_hash(SEED, epoch, F.col("review_id")))
+            .orderBy("_h", "review_id").limit(max_batches * BATCH)
+            .select("input_ids", "attention_mask", "label").collect()
+        )
+        losses, correct = [], 0
+        for b in range(0, len(rows), BATCH):
+            chunk = rows[b:b + BATCH]
+            ids = np.array([r["input_ids"] for r in chunk], dtype=np.int64)
+            mask = np.array([r["attention_mask"] for r in chunk], dtype=np.int64)
+            y = np.array([r["label"] for r in chunk], dtype=np.int64)
+            loss, pred, grads = step_grads(w, ids, mask, y)
+            losses.append(loss)
+            correct += int((pred == y).sum())
+            adam.step(w, grads)
+        score = _scorer(spark, w)
+        test = shards.where(F.col("split") == "test").select(
+            "batch_id", score("input_ids", "attention_mask", "label").alias("s"))
+        per_batch = test.groupBy("batch_id").agg(
+            F.avg("s.loss").alias("loss"), F.count(F.when(F.col("s.correct"), 1)).alias("ok"), F.count(F.lit(1)).alias("n"))
+        agg = per_batch.agg(F.avg("loss"), F.sum("ok"), F.sum("n")).first()
+        history.append((epoch, float(np.mean(losses)) if losses else None,
+                        100.0 * correct / len(rows) if rows else None,
+                        float(agg[0]), 100.0 * float(agg[1]) / float(agg[2])))
+    return spark.createDataFrame(history, HISTORY_SCHEMA)
+
+
+def fine_tune_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per epoch: train and test loss and accuracy of the pretrained pooled
+    classifier fine-tuned end to end on the review token shards."""
+    init = dict(checked_weights(spark, tables_dir, SOFTMAX_HEAD_CKPT, "softmax_head"))
+    init["emb.w"] = checked_weights(spark, tables_dir, EMBEDDING_CKPT, "token_embedding")["emb.w"]
+    shards = cut_lineage(token_shards(spark, tables_dir).where(F.col("label").isin(0, 1)))
+    return fine_tune(shards, init)
+
+

@@ -1,0 +1,33 @@
+"""End-to-end fine-tuning: embedding gradients and a full run."""
+
+import math
+
+import numpy as np
+
+from seqframe.plans import fine_tune as P
+from tests.conftest import tables
+
+
+def test_embedding_gradients_match_finite_differences():
+    rng = np.random.default_rng(4)
+    w = {"emb.w": rng.normal(size=(9, 4)), "fc1.w": rng.normal(size=(5, 4)), "fc1.b": rng.normal(size=5),
+         "fc2.w": rng.normal(size=(2, 5)), "fc2.b": rng.normal(size=2)}
+    ids = rng.integers(0, 9, (3, 6))
+    mask = np.array([[1] * 6, [1] * 4 + [0] * 2, [1] * 2 + [0] * 4])
+    y = np.array([0, 1, 1])
+    _, _, grads = P.step_grads(w, ids, mask, y)
+    flat = w["emb.w"].reshape(-1)
+    for i in range(flat.size):
+        old = flat[i]
+        flat[i] = old + 1e-6
+        up = P.step_grads(w, ids, mask, y)[0]
+        flat[i] = old - 1e-6
+        down = P.step_grads(w, ids, mask, y)[0]
+        flat[i] = old
+        assert math.isclose(grads["emb.w"].reshape(-1)[i], (up - down) / 2e-6, abs_tol=1e-7)
+
+
+def test_fine_tune_runs(spark):
+    rows = P.fine_tune_pretrained(spark, tables("sf0.001")).orderBy("epoch").collect()
+    assert [r["epoch"] for r in rows] == [1, 2]
+    assert all(0 <= r["test_acc"] <= 100 and r["test_loss"] > 0 for r in rows)
