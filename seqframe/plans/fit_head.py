@@ -79,15 +79,27 @@ def evaluate(features: DataFrame, weights: dict[str, np.ndarray]) -> tuple[float
 
 def save_state(spark: SparkSession, path: str, weights: dict, adam: mlp.Adam, meta: dict) -> None:
     """Weights and optimizer moments in the model_tensors layout, plus one
-    metadata row (epoch, best accuracy, stale count, optimizer step)."""
-    rows = []
+    metadata row (epoch, best accuracy, stale count, optimizer step).
+
+    The tensors go to Spark as an Arrow table, so their values move as
+    buffers rather than as Python objects.
+    """
+    import pyarrow as pa
+
+    names, shapes, values = [], [], []
     for prefix, tensors in (("", weights), ("adam.m.", adam.m), ("adam.v.", adam.v)):
         for name, t in tensors.items():
             arr = np.asarray(t, dtype=np.float64)
-            rows.append((prefix + name, list(arr.shape), arr.reshape(-1).tolist()))
-    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(path, "tensors"))
+            names.append(prefix + name)
+            shapes.append(list(arr.shape))
+            values.append(arr.reshape(-1))
+    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    table = pa.table({
+        "name": pa.array(names, pa.string()),
+        "shape": pa.array(shapes, pa.list_(pa.int32())),
+        "values": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))),
+    })
+    spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "tensors"))
     spark.createDataFrame([({k: float(v) for k, v in {**meta, "adam_t": adam.t}.items()},)], "m map<string,double>").coalesce(1).write.mode(
         "overwrite"
     ).parquet(os.path.join(path, "meta"))
