@@ -199,3 +199,20 @@ def encode_chars(text: Column, mapping: Column, unknown_id: int | None = None) -
         return F.coalesce(idx, F.lit(int(unknown_id)))
 
     return F.transform(code_points(text), lookup)
+
+
+def decode_ids(ids: Column, alphabet: str) -> Column:
+    """Text of vocabulary ids (character i of `alphabet` has id i)."""
+    letters = F.array(*[F.lit(c) for c in alphabet])
+    return F.array_join(F.transform(ids, lambda i: F.element_at(letters, (i + 1).cast("int"))), "")
+
+
+def decode_scores(rows: Column, alphabet: str) -> Column:
+    """Text of score rows (one-hot or logits per character): the character
+    of each row's first largest entry."""
+    return decode_ids(F.transform(rows, lambda r: F.array_position(r, F.array_max(r)) - 1), alphabet)
+
+
+def attach_labels(samples: DataFrame, labels: DataFrame, on: str | list[str]) -> DataFrame:
+    """Pair each sample with its label by key (an inner equi-join)."""
+    return samples.join(labels, on, "inner")

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _BUCKET = "_order_bucket"
 _KEY = "_order_key"
@@ -34,6 +35,19 @@ def default_buckets(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
+def sortable_number(df: DataFrame, key: str) -> Column:
+    """A double that never decreases as `key` grows.
+
+    Numbers cast directly.  Strings (ordered by their UTF-8 bytes) use their
+    first 7 bytes, zero-padded, read as an integer; rounding that to a double
+    keeps the order non-decreasing.
+    """
+    if isinstance(df.schema[key].dataType, StringType):
+        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), 1, 7)), 14, "0")
+        return F.conv(prefix, 16, 10).cast("long").cast("double")
+    return F.col(key).cast("double")
+
+
 def quantile_buckets(df: DataFrame, key: str, n_buckets: int | None = None) -> DataFrame:
     """Add a bucket column that rises with `key`, from approximate quantiles.
 
@@ -41,11 +55,10 @@ def quantile_buckets(df: DataFrame, key: str, n_buckets: int | None = None) -> D
     """
     n_buckets = n_buckets or default_buckets(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.select(F.col(key).cast("double").alias(_KEY)).approxQuantile(
-        _KEY, probs, 1.0 / (4 * n_buckets)
-    )
+    numeric = sortable_number(df, key)
+    bounds = df.select(numeric.alias(_KEY)).approxQuantile(_KEY, probs, 1.0 / (4 * n_buckets))
     splits = [float("-inf")] + sorted(set(bounds)) + [float("inf")]
-    keyed = df.withColumn(_KEY, F.col(key).cast("double"))
+    keyed = df.withColumn(_KEY, numeric)
     if len(splits) < 3:
         return keyed.withColumn(_BUCKET, F.lit(0.0)).drop(_KEY)
     out = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
@@ -100,3 +113,10 @@ def with_ordinal(
 def hash_bucket(h: Column, bits: int = 52, n_bits: int = 10) -> Column:
     """Bucket from the top `n_bits` of a uniform `bits`-bit hash value."""
     return F.shiftright(h, bits - n_bits)
+
+
+def slice_rows(df: DataFrame, order_by: Sequence[str], start: int, stop: int) -> DataFrame:
+    """Rows at 0-based positions [start, stop) of `order_by` order; a width
+    of one is a point lookup."""
+    ranked = with_ordinal(df, order_by, out="_pos")
+    return ranked.where((F.col("_pos") >= start) & (F.col("_pos") < stop)).drop("_pos")

@@ -84,3 +84,15 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     schema = StructType(REVIEWS.fields + [StructField("batch", StringType())])
     stored = spark.read.schema(schema).parquet(table_dir)
     return valid_reviews(stored.select(*REVIEW_COLUMNS))
+
+
+def load_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Labelled text tables loaded as named splits: (split, rows...).
+
+    Each path holds Parquet rows of the review schema; the split name becomes
+    a column, the key to partition on when the splits are written."""
+    parts = [spark.read.schema(REVIEWS).parquet(p).withColumn("split", F.lit(name)) for name, p in paths.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
