@@ -177,6 +177,9 @@ def split_window(window: Column, seq_len: int) -> tuple[Column, Column]:
     return F.substring(window, 1, seq_len), F.substring(window, 2, seq_len)
 
 
+DENSE_LIMIT = 65536
+
+
 def vocab_map(vocab_rows) -> Column:
     """A literal map ch -> idx from collected (idx, ch) vocabulary rows."""
     pairs = []
@@ -187,18 +190,43 @@ def vocab_map(vocab_rows) -> Column:
     return F.create_map(*pairs)
 
 
-def encode_chars(text: Column, mapping: Column, unknown_id: int | None = None) -> Column:
+def char_lookup(vocab_rows):
+    """A function character column -> vocabulary id (null when unknown).
+
+    When every code point of the alphabet is below 65,536 the id comes from a
+    dense literal array indexed by code point (constant time); otherwise from
+    a map literal, which Spark searches key by key.
+    """
+    rows = list(vocab_rows)
+    top = max((ord(r["ch"]) for r in rows), default=-1)
+    if top < DENSE_LIMIT:
+        dense = [-1] * (top + 1)
+        for r in rows:
+            dense[ord(r["ch"])] = int(r["idx"])
+        table = F.array(*[F.lit(v) for v in dense]).cast("array<int>")
+
+        def lookup(c):
+            idx = F.try_element_at(table, (F.ascii(c) + 1).cast("int"))
+            return F.when(idx >= 0, idx)
+
+        return lookup
+    mapping = vocab_map(rows)
+    return lambda c: F.element_at(mapping, c)
+
+
+def encode_chars(text: Column, lookup, unknown_id: int | None = None) -> Column:
     """Array of vocabulary ids of the code points of `text`.
 
-    An unknown character fails the job unless `unknown_id` is given.
+    `lookup` comes from `char_lookup`.  An unknown character fails the job
+    unless `unknown_id` is given.
     """
-    def lookup(c):
-        idx = F.element_at(mapping, c)
+    def one(c):
+        idx = lookup(c)
         if unknown_id is None:
             return F.coalesce(idx, F.raise_error(F.concat(F.lit("character not in vocabulary: "), c)).cast("int"))
         return F.coalesce(idx, F.lit(int(unknown_id)))
 
-    return F.transform(code_points(text), lookup)
+    return F.transform(code_points(text), one)
 
 
 def decode_ids(ids: Column, alphabet: str) -> Column:

@@ -51,3 +51,16 @@ def test_splits_slices_decoding_and_labels(spark, tmp_path):
     assert got["a"] == "hello" and got["b"] == "yx"
     labels = spark.createDataFrame([(3, 1)], "review_id long, y int")
     assert C.attach_labels(df, labels, "review_id").count() == 1
+
+
+def test_encode_chars_dense_and_unknown(spark):
+    import pytest
+
+    vocab = [{"idx": i, "ch": c} for i, c in enumerate(" dehlorwé😀")]
+    df = spark.createDataFrame([("hello é😀",)], "t string")
+    dense = C.char_lookup(vocab[:-1])
+    wide = C.char_lookup(vocab)
+    assert df.select(C.encode_chars(F.col("t"), dense, unknown_id=-1)).first()[0] == [3, 2, 4, 4, 5, 0, 8, -1]
+    assert df.select(C.encode_chars(F.col("t"), wide)).first()[0] == [3, 2, 4, 4, 5, 0, 8, 9]
+    with pytest.raises(Exception):
+        df.select(C.encode_chars(F.col("t"), dense)).collect()
