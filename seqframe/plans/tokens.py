@@ -9,6 +9,7 @@ from seqframe.operators import tokens as T
 from seqframe.operators.batches import batch_of, seeded_hash
 from seqframe.operators.order import with_ordinal
 from seqframe.operators.partitioning import spread
+from seqframe.session import cut_lineage
 from seqframe.sources import reviews as R
 from seqframe.sources.tables import load
 
@@ -41,7 +42,13 @@ def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def padded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.pad_per_group(tokenized(spark, tables_dir), "split")
+    """Truncated, per-split padded ids with masks.
+
+    Padding needs each split's longest row before it can pad any row, so the
+    tokenized rows are used twice; they are cut from their lineage first so
+    the tokenizer runs once.
+    """
+    return T.pad_per_group(cut_lineage(tokenized(spark, tables_dir)), "split")
 
 
 def pad_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,11 +50,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and return it.
+    """Materialise `df` as a Parquet table in the shared checkpoint folder and
+    return a DataFrame reading it.
 
-    Uses a reliable checkpoint so a lost executor does not force the whole
-    upstream plan to be recomputed.
+    The plan is computed once; later passes read the written table, and a
+    lost executor never forces the upstream plan to be recomputed.
     """
     spark = df.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_dir(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
