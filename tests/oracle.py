@@ -7,7 +7,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "corpus_docs", "reviews", "wordpieces", "checkpoints", "model_tensors", "prompts",
