@@ -23,7 +23,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.valid_reviews(load(spark, tables_dir, "reviews"))
+    return R.valid_reviews(load(spark, tables_dir, "reviews"), columns=["split", "text", "label"])
 
 
 def _vocab(spark: SparkSession, tables_dir: str) -> dict[str, int]:

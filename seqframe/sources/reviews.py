@@ -24,15 +24,20 @@ LABELLED_SPLITS = ("train", "test")
 _NON_SPACE = r"(?U)[^\s\x{1C}-\x{1F}]"
 
 
-def latest_per_review(rows: DataFrame) -> DataFrame:
-    """One row per review_id: latest loaded_at wins, then the longer text."""
+def latest_per_review(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per review_id: latest loaded_at wins, then the longer text.
+
+    `columns` limits the carried columns (validation needs split, text and
+    label), so the scan reads only what the caller uses.
+    """
+    keep = REVIEW_COLUMNS if columns is None else [
+        c for c in REVIEW_COLUMNS if c in set(columns) | {"review_id", "split", "text", "label"}
+    ]
     winner = F.max_by(
-        F.struct(*[F.col(c) for c in REVIEW_COLUMNS if c != "review_id"]),
+        F.struct(*[F.col(c) for c in keep if c != "review_id"]),
         F.struct(F.col("loaded_at"), F.coalesce(F.length("text"), F.lit(-1))),
     )
-    return rows.groupBy("review_id").agg(winner.alias("_r")).select("review_id", "_r.*").select(
-        *REVIEW_COLUMNS
-    )
+    return rows.groupBy("review_id").agg(winner.alias("_r")).select("review_id", "_r.*").select(*keep)
 
 
 def invalid_reason(text: Column, label: Column, split: Column) -> Column:
@@ -50,9 +55,11 @@ def with_reason(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", invalid_reason(F.col("text"), F.col("label"), F.col("split")))
 
 
-def valid_reviews(raw: DataFrame) -> DataFrame:
-    """The clean review table: one valid row per review_id, as stored."""
-    return with_reason(latest_per_review(raw)).where(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+def valid_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The clean review table: one valid row per review_id, as stored
+    (only `columns`, plus the key and the validated fields, when given)."""
+    kept = latest_per_review(raw, columns)
+    return with_reason(kept).where(F.col("reason").isNull()).select(*kept.columns)
 
 
 def quarantined_reviews(raw: DataFrame) -> DataFrame:
