@@ -40,8 +40,8 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "reviews")
 
 
-def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.valid_reviews(_raw(spark, tables_dir))
+def valid(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return R.valid_reviews(_raw(spark, tables_dir), columns)
 
 
 def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ FROM (SELECT DISTINCT ON (review_id) * FROM reviews) r
 
 def film_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per film: labelled reviews by split and how positive they are."""
-    rows = R.labelled_reviews(_raw(spark, tables_dir))
+    rows = valid(spark, tables_dir, ["film_id"]).where(F.col("split").isin(*R.LABELLED_SPLITS))
     per_film = rows.groupBy("film_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
@@ -133,7 +133,7 @@ def split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     carries 32-byte keys instead of whole texts; adaptive execution splits a
     key that many reviews share.
     """
-    rows = spread(R.labelled_reviews(_raw(spark, tables_dir)), "review_id")
+    rows = spread(valid(spark, tables_dir, []).where(F.col("split").isin(*R.LABELLED_SPLITS)), "review_id")
     keyed = rows.select(
         "review_id", "split", "label", F.sha2(overlap_key(F.col("text")), 256).alias("k"),
         (F.length(overlap_key(F.col("text"))) > 0).alias("non_empty"),
@@ -164,7 +164,7 @@ WHERE a.split = 'train' AND b.split = 'test' AND a.k <> ''
 def review_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named splits: train, val (the test split) and a 40-review toy slice
     from the middle of train in review_id order (toy rows are also train)."""
-    rows = valid(spark, tables_dir).select("review_id", "split", "text", "label")
+    rows = valid(spark, tables_dir, []).select("review_id", "split", "text", "label")
     train = rows.where(F.col("split") == "train")
     n = train.count()
     start = n // 2 - TOY_SIZE // 2
@@ -195,7 +195,7 @@ def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     The limit is the feature: a ranked window with a row limit, which Spark
     turns into a per-partition top-k before the shuffle.
     """
-    rows = valid(spark, tables_dir).withColumn("_h", seeded_hash(SEED, F.col("review_id")))
+    rows = valid(spark, tables_dir, []).withColumn("_h", seeded_hash(SEED, F.col("review_id")))
     w = Window.partitionBy("split").orderBy("_h", "review_id")
     # Filtering on the row number itself lets Spark insert a partial top-k
     # (WindowGroupLimit) before the shuffle, so a split never lands whole in
@@ -214,7 +214,7 @@ SELECT split, review_id, rank::INTEGER AS rank, text FROM r WHERE rank < {SAMPLE
 
 def shuffled_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train reviews in seeded batches of 12 for epochs 1 and 2."""
-    train = valid(spark, tables_dir).where(F.col("split") == "train").select("review_id")
+    train = valid(spark, tables_dir, []).where(F.col("split") == "train").select("review_id")
     # Every review appears once per epoch.
     per_epoch = train.select(
         "review_id", F.explode(F.array(*[F.lit(e) for e in SHUFFLE_EPOCHS])).alias("epoch")
