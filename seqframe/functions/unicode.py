@@ -14,8 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 
+def _nfc_one(t):
+    if t is None or t.isascii():
+        return t
+    return unicodedata.normalize("NFC", t)
+
+
 def _nfc_series(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+    return texts.map(_nfc_one)
 
 
 @functools.cache
