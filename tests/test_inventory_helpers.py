@@ -64,3 +64,21 @@ def test_encode_chars_dense_and_unknown(spark):
     assert df.select(C.encode_chars(F.col("t"), wide)).first()[0] == [3, 2, 4, 4, 5, 0, 8, 9]
     with pytest.raises(Exception):
         df.select(C.encode_chars(F.col("t"), dense)).collect()
+
+
+def test_collate_flatten_round_trip_and_unequal_rows(spark):
+    import pytest
+
+    from seqframe.operators.batches import collate, flatten
+
+    rows = [("train", b, lane, b * 10 + lane, [lane, b], [b]) for b in range(3) for lane in range(4)]
+    df = spark.createDataFrame(rows, "split string, batch_id long, lane int, sample_id long, x array<int>, y array<int>")
+    fields = {"sample_id": "sample_ids", "x": "xs", "y": "ys"}
+    stacked = collate(df, ["split", "batch_id"], "lane", fields)
+    first = stacked.where("batch_id = 1").first()
+    assert first["sample_ids"] == [10, 11, 12, 13] and first["xs"][2] == [2, 1]
+    back = flatten(stacked, ["split", "batch_id"], {v: k for k, v in fields.items()}, "lane")
+    assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(rows)
+    broken = stacked.withColumn("ys", F.slice("ys", 1, 2))
+    with pytest.raises(ValueError):
+        flatten(broken, ["split", "batch_id"], {v: k for k, v in fields.items()}, "lane")
