@@ -63,3 +63,15 @@ def test_shard_label_counts(spark):
         assert r["positives"] + r["negatives"] == r["n_rows"]
     assert set(counts) == {r["split"] for r in shards.select("split").distinct().collect()}
     assert shards.where(F.col("label").isNull()).count() == 0
+
+
+def test_predictions_written_keyed(spark, tmp_path):
+    from seqframe.plans import models as M
+    from seqframe.sources.tables import write_keyed
+
+    d = tables("sf0.001")
+    preds = M.classify_reviews(spark, d)
+    out = str(tmp_path / "predictions")
+    write_keyed(preds, out, "review_id", partition_by=["split"])
+    back = spark.read.parquet(out)
+    assert back.count() == preds.count() == back.select("review_id").distinct().count()
