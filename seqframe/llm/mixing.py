@@ -81,7 +81,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, growth: float = 1.0,
     """
     sizes = cut_lineage(source_sizes(docs))
     rates = repetition_rates(sizes, tempered_weights(sizes) if weights is None else weights, growth)
-    steps = poisson_steps(rates)
+    steps = cut_lineage(poisson_steps(rates))  # as a written table its size is known, and small ones are broadcast
     # The document travels as one column, whatever its own columns are called.
     drawn = docs.select(F.struct("*").alias("doc"), uniform("doc_id", seed=seed).alias("u")).join(
         steps, F.col("doc.source").eqNullSafe(F.col("source"))
