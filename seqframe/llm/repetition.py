@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,6 +121,19 @@ def _covered(n_words: int, at: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps)[:-1] > 0
 
 
+def _verdicts(texts: list[bytes | None], limits: Limits) -> list[np.ndarray]:
+    """The `COUNTS`, base_failed, kept, ngram_load and line_share of each text."""
+    lengths = tuple(sorted(limits.repeated_ngrams))
+    most = np.array([limits.repeated_ngrams[n] for n in lengths])
+    found = [measure(t, lengths) for t in texts]
+    counts = np.array([x[0] for x in found], dtype=np.int64).reshape(-1, len(COUNTS))
+    load = (np.array([x[1] for x in found]).reshape(-1, len(lengths)) / most).max(1, initial=0)
+    lines = np.array([x[2] for x in found], dtype=float)
+    words, repeated = counts[:, 0], counts[:, 4]
+    failed = (words < limits.min_words) | (100 * repeated > limits.repeated_words_percent * words)
+    return [*counts.T.copy(), failed, ~failed & (load <= 1) & (lines <= limits.repeated_lines), load, lines]
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Limits = Limits()) -> DataFrame:
     """One row per document: id_col, the `COUNTS`, base_failed, kept, the
     largest n-gram share relative to its limit (`ngram_load`) and `line_share`.
@@ -131,22 +145,24 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit
     repeated rows; other columns are not read.
     """
     limit_text_batches(docs.sparkSession)
-    lengths = tuple(sorted(limits.repeated_ngrams))
-    most = np.array([limits.repeated_ngrams[n] for n in lengths])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [measure(t.as_py(), lengths) for t in batch.column(1)]
-            counts = np.array([x[0] for x in found], dtype=np.int64).reshape(-1, len(COUNTS))
-            load = (np.array([x[1] for x in found]).reshape(-1, len(lengths)) / most).max(1, initial=0)
-            lines = np.array([x[2] for x in found], dtype=float)
-            words, repeated = counts[:, 0], counts[:, 4]
-            failed = (words < limits.min_words) | (100 * repeated > limits.repeated_words_percent * words)
-            kept = ~failed & (load <= 1) & (lines <= limits.repeated_lines)
-            columns = [batch.column(0), *map(pa.array, counts.T.copy()), *map(pa.array, (failed, kept, load, lines))]
-            yield pa.record_batch(columns, names)
+            columns = _verdicts([t.as_py() for t in batch.column(1)], limits)
+            yield pa.record_batch([batch.column(0), *map(pa.array, columns)], names)
 
     names = [id_col, *COUNTS, "base_failed", "kept", "ngram_load", "line_share"]
     kinds = ["long"] * 6 + ["boolean"] * 2 + ["double"] * 2
     rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("binary").alias("_text"))
     return rows.mapInArrow(run, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds)))
+
+
+def accepted(docs: DataFrame, text_col: str = "text", limits: Limits = Limits()) -> DataFrame:
+    """The documents that `judge` keeps, with all their columns.  Nothing is shuffled."""
+    limit_text_batches(docs.sparkSession)
+
+    @F.pandas_udf("boolean")
+    def kept(texts: pd.Series) -> pd.Series:
+        return pd.Series(_verdicts(list(texts), limits)[len(COUNTS) + 1])
+
+    return docs.where(kept(F.col(text_col).cast("binary")))
