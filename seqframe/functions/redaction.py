@@ -8,7 +8,9 @@ sees it: Unicode White_Space plus the separators U+001C..U+001F.
 A line of a block is written `[^\n]*\n`.  It accepts exactly the lines that
 `.*\r?\n` accepts when '.' stops only at LF, and captures the same text, but
 it has one way to match a CRLF line instead of two, so an unclosed block in a
-CRLF file costs linear rather than exponential backtracking.
+CRLF file costs linear rather than exponential backtracking.  The loops over
+lines are possessive: what ends a block can't be part of it, so giving lines
+back never helps, and a block may have any number of lines.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ SOLUTION_BLOCK = (
     r"(?dU)([ \t]+)"
     rf"(#+{_S}*={{3,}}{_S}+YOUR CODE:{_S}+={{3,}}{_S}*)"
     r"(\r?\n)"
-    rf"((?:(?!{_S}*#+{_S}*={{3,}})[^\n]*\n)+)"
+    rf"((?:(?!{_S}*#+{_S}*={{3,}})[^\n]*\n)++)"
     rf"({_S}*#+{_S}*={{3,}}{_S}*\r?\n)"
 )
 SOLUTION_STUB = "raise NotImplementedError()"
@@ -35,7 +37,7 @@ ANSWER_BLOCK = (
     r'(?diU)(""")(\r?\n)*'
     rf"(\*{{2}}{_S}*your answer:{_S}*\*{{2}})"
     r"(\r?\n)*"
-    r'((?:(?!""")[^\n]*\n)+)'
+    r'((?:(?!""")[^\n]*\n)++)'
     r'(""")'
 )
 # Written answers are replaced by a short prompt to write one.

@@ -19,6 +19,7 @@ shuffle join when it is not.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -38,12 +39,15 @@ def default_buckets(df: DataFrame) -> int:
 def sortable_number(df: DataFrame, key: str) -> Column:
     """A double that never decreases as `key` grows.
 
-    Numbers cast directly.  Strings (ordered by their UTF-8 bytes) use their
-    first 7 bytes, zero-padded, read as an integer; rounding that to a double
+    Numbers cast directly.  Strings (ordered by their UTF-8 bytes) use the 7
+    bytes after those that the smallest and the largest key share, and so all
+    others too, zero-padded and read as an integer; rounding that to a double
     keeps the order non-decreasing.
     """
     if isinstance(df.schema[key].dataType, StringType):
-        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), 1, 7)), 14, "0")
+        low, high = ((x or "").encode() for x in df.agg(F.min(key), F.max(key)).first())
+        shared = len(os.path.commonprefix([low, high]))
+        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), shared + 1, 7)), 14, "0")
         return F.conv(prefix, 16, 10).cast("long").cast("double")
     return F.col(key).cast("double")
 

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqframe import files
+
 
 def batch_path(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"batch={int(batch_id):012d}")
@@ -28,7 +30,7 @@ def write_batch(rows: DataFrame, out_dir: str, batch_id: int, partition_by: list
 def read_batches(spark: SparkSession, out_dir: str, schema: str, before: int | None = None) -> DataFrame:
     """All batch outputs with their batch number (empty when none yet)."""
     full = f"{schema}, batch long"
-    if not os.path.exists(out_dir) or not any(n.startswith("batch=") for n in os.listdir(out_dir)):
+    if not any(n.startswith("batch=") for n in files.names(spark, out_dir)):
         return spark.createDataFrame([], full)
     rows = spark.read.schema(full).parquet(out_dir)
     return rows if before is None else rows.where(F.col("batch") < before)

@@ -6,8 +6,12 @@ import tarfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from seqframe.functions import redaction as X
+from seqframe.operators.order import quantile_buckets
 from seqframe.plans import coursework as P
+from seqframe.sources import archives as A
 from seqframe.sources.tables import load
 from tests.conftest import tables
 
@@ -97,3 +101,63 @@ def test_bundles_repackage_cleared_files(spark):
                 if n.lower().endswith(".py"):
                     for m in CODE.finditer(zf.read(n).decode("utf-8", errors="replace")):
                         assert m[4] == m[1] + "raise NotImplementedError()" + m[3]
+
+
+def _zip(files):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, data in files.items():
+            zf.writestr(name, data)
+    return buf.getvalue()
+
+
+def test_bundles_keep_large_members_and_leave_out_what_cannot_be_cleared(spark):
+    """Files invented for this test; the Latin-1 one holds a solution that must not be handed out."""
+    large = bytes(range(256)) * (17 * 4096)
+    solution = "    # ==== YOUR CODE: ====\n    secret = 'é'\n    # ====\n"
+    payload = _zip({"data.bin": large, "old.py": solution.encode("latin-1"), "new.py": solution.encode()})
+    rows = spark.createDataFrame([(1, "a.zip", bytearray(payload))], "archive_id long, name string, payload binary")
+    bundle = P.distribution_bundles(A.members(A.unpack(rows, max_content=None))).first()
+    assert list(bundle["left_out"]) == ["old.py"] and bundle["n_files"] == 2 and bundle["n_code_blocks"] == 1
+    with zipfile.ZipFile(io.BytesIO(bytes(bundle["bundle"]))) as zf:
+        assert zf.read("data.bin") == large
+        assert b"secret" not in zf.read("new.py") and "old.py" not in zf.namelist()
+    listed = {r["member"]: r for r in A.members(A.unpack(rows)).collect()}
+    assert listed["data.bin"]["content"] is None and listed["data.bin"]["n_bytes"] == len(large)
+
+
+def test_cut_off_or_damaged_tar_files_give_no_rows():
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tf:
+        info = tarfile.TarInfo("a.txt")
+        info.size = 5
+        tf.addfile(info, io.BytesIO(b"hello"))
+    whole = buf.getvalue()
+    assert A.read_members("a.tgz", whole) == [("a.txt", b"hello")]
+    for broken in (whole[:-8], whole[:-8] + b"\0" * 8, whole[:40]):
+        with pytest.raises(Exception):
+            A.read_members("a.tgz", broken)
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_blocks_of_any_length(spark, closed):
+    lines = "    x = 1\n" * 50_000
+    text = "    # ==== YOUR CODE: ====\n" + lines + ("    # ====\n" if closed else "")
+    answer = '"""\n**Your answer:**\n' + "words\n" * 50_000 + ('"""' if closed else "")
+    row = spark.createDataFrame([(text, answer)], "t string, a string").select(
+        X.count_solution_blocks(F.col("t")), X.clear_solution_blocks(F.col("t")), X.count_answer_blocks(F.col("a"))
+    ).first()
+    assert (row[0], row[2]) == (int(closed), int(closed))
+    assert len(row[1]) < 200 if closed else row[1] == text
+
+
+def test_archive_files_are_numbered_in_path_order(spark, tmp_path):
+    for i in (3, 1, 2):
+        (tmp_path / f"upload-{i}.zip").write_bytes(_zip({"a.txt": str(i).encode()}))
+    rows = A.read_archive_files(spark, str(tmp_path)).orderBy("archive_id").collect()
+    assert [(r["archive_id"], r["name"][-5]) for r in rows] == [(0, "1"), (1, "2"), (2, "3")]
+
+
+def test_long_common_paths_still_spread(spark):
+    paths = spark.range(1000).select(F.format_string("file:///shared/corpus/part-%05d.txt", "id").alias("path"))
+    assert quantile_buckets(paths, "path", 16).select("_order_bucket").distinct().count() > 8
