@@ -11,9 +11,6 @@ history are saved, and a stopped fit resumes from its last finished epoch.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from seqframe.functions import mlp
 from seqframe.operators.batches import batch_of, seeded_hash
 from seqframe.operators.order import with_ordinal
+from seqframe.plans import run_state
 from seqframe.plans.checkpoints import checked_weights
 from seqframe.plans.models import SOFTMAX_HEAD_CKPT, review_features
 from seqframe.session import cut_lineage, scratch_dir
@@ -77,61 +75,19 @@ def evaluate(features: DataFrame, weights: dict[str, np.ndarray]) -> tuple[float
     return float(row[0]), 100.0 * float(row[1]) / float(row[2])
 
 
-def save_state(spark: SparkSession, path: str, weights: dict, adam: mlp.Adam, meta: dict) -> None:
-    """Weights and optimizer moments in the model_tensors layout, plus one
-    metadata row (epoch, best accuracy, stale count, optimizer step).
-
-    The tensors go to Spark as an Arrow table, so their values move as
-    buffers rather than as Python objects.
-    """
-    import pyarrow as pa
-
-    names, shapes, values = [], [], []
-    for prefix, tensors in (("", weights), ("adam.m.", adam.m), ("adam.v.", adam.v)):
-        for name, t in tensors.items():
-            arr = np.asarray(t, dtype=np.float64)
-            names.append(prefix + name)
-            shapes.append(list(arr.shape))
-            values.append(arr.reshape(-1))
-    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    table = pa.table({
-        "name": pa.array(names, pa.string()),
-        "shape": pa.array(shapes, pa.list_(pa.int32())),
-        "values": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))),
-    })
-    spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "tensors"))
-    spark.createDataFrame([({k: float(v) for k, v in {**meta, "adam_t": adam.t}.items()},)], "m map<string,double>").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(path, "meta"))
-
-
-def load_state(spark: SparkSession, path: str):
-    tensors = {r["name"]: np.asarray(r["values"]).reshape(r["shape"]) for r in spark.read.parquet(os.path.join(path, "tensors")).collect()}
-    meta = dict(spark.read.parquet(os.path.join(path, "meta")).first()["m"])
-    weights = {k: v for k, v in tensors.items() if not k.startswith("adam.")}
-    adam = mlp.Adam(LR, {}, {
-        "t": meta["adam_t"],
-        "m": {k[len("adam.m."):]: v for k, v in tensors.items() if k.startswith("adam.m.")},
-        "v": {k[len("adam.v."):]: v for k, v in tensors.items() if k.startswith("adam.v.")},
-    })
-    return weights, adam, meta
-
-
 def fit(features: DataFrame, init: dict[str, np.ndarray], state_dir: str, epochs: int = EPOCHS,
         max_batches: int = MAX_BATCHES, lr: float = LR, stop_after: int | None = None) -> DataFrame:
-    """Train the head; returns the epoch history.  `state_dir` keeps the
-    last and best states and the history, so a rerun resumes."""
+    """Train the head; returns the epoch history.  `state_dir` keeps every
+    epoch's state, so a rerun over the same folder resumes."""
     spark = features.sparkSession
-    last_dir, best_dir = os.path.join(state_dir, "last"), os.path.join(state_dir, "best")
-    hist_dir = os.path.join(state_dir, "history")
-    if os.path.exists(os.path.join(last_dir, "meta")):
-        weights, adam, meta = load_state(spark, last_dir)
-        history = [tuple(r) for r in spark.read.schema(HISTORY_SCHEMA).parquet(hist_dir).orderBy("epoch").collect()]
-        start, best, stale = int(meta["epoch"]) + 1, meta["best_acc"], int(meta["stale"])
+    history = run_state.history(spark, state_dir)
+    if history:
+        start = int(history[-1]["epoch"]) + 1
+        weights, adam = run_state.load(spark, state_dir, start - 1, lr)
     else:
+        start = 1
         weights = {k: np.asarray(v, dtype=np.float64).copy() for k, v in init.items()}
         adam = mlp.Adam(lr, {k: v.shape for k, v in weights.items()})
-        history, start, best, stale = [], 1, None, 0
     for epoch in range(start, epochs + 1):
         limit = max_batches * BATCH
         rows = (
@@ -147,27 +103,26 @@ def fit(features: DataFrame, init: dict[str, np.ndarray], state_dir: str, epochs
             correct += int((pred == y[b:b + BATCH]).sum())
             adam.step(weights, grads)
         test_loss, test_acc = evaluate(features, weights)
+        best = max((r["test_acc"] for r in history), default=None)
         saved = best is None or test_acc > best
-        if saved:
-            best, stale = test_acc, 0
-        else:
-            stale += 1
-        row = (epoch, float(np.mean(losses)) if losses else None, 100.0 * correct / len(rows) if rows else None,
-               test_loss, test_acc, saved)
-        history.append(row)
-        meta = {"epoch": float(epoch), "best_acc": best, "stale": float(stale)}
-        if saved:
-            save_state(spark, best_dir, weights, adam, meta)
-        save_state(spark, last_dir, weights, adam, meta)
-        spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(hist_dir)
+        figures = {
+            "epoch": epoch, "train_loss": float(np.mean(losses)) if losses else None,
+            "train_acc": 100.0 * correct / len(rows) if rows else None, "test_loss": test_loss, "test_acc": test_acc,
+            "saved": saved, "best_acc": test_acc if saved else best, "stale": 0 if saved else history[-1]["stale"] + 1,
+        }
+        run_state.save(spark, state_dir, epoch, weights, adam, figures)
+        history.append(figures)
         if stop_after is not None and epoch >= stop_after:
             break
-    return spark.createDataFrame(history, HISTORY_SCHEMA)
+    rows = [(int(r["epoch"]), r["train_loss"], r["train_acc"], r["test_loss"], r["test_acc"], bool(r["saved"])) for r in history]
+    return spark.createDataFrame(rows, HISTORY_SCHEMA)
 
 
-def fit_sentiment_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_sentiment_head(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per epoch: train and test loss and accuracy of the two-layer head
-    fitted from checkpoint 5 on frozen features, and whether it was saved."""
+    fitted from checkpoint 5 on frozen features, and whether it was saved.
+
+    With a `state_dir`, a stopped fit goes on where it was; without, it starts anew."""
     init = checked_weights(spark, tables_dir, SOFTMAX_HEAD_CKPT, "softmax_head")
     features = cut_lineage(prepared_features(spark, tables_dir))
-    return fit(features, init, scratch_dir(spark, f"fit-head-{uuid.uuid4().hex[:6]}"))
+    return fit(features, init, state_dir or scratch_dir(spark, "fit-head"))

@@ -7,6 +7,7 @@ import pytest
 
 from seqframe.functions import mlp
 from seqframe.plans import fit_head as P
+from seqframe.plans import run_state
 from seqframe.plans.checkpoints import checked_weights
 from tests.conftest import tables
 
@@ -39,11 +40,12 @@ def test_fit_saves_best_and_resumes(spark, prepared, tmp_path):
     full = [tuple(r) for r in P.fit(feats, init, str(tmp_path / "a")).orderBy("epoch").collect()]
     assert [r[0] for r in full] == [1, 2] and full[0][5] is True
     best_epoch = max((r for r in full if r[5]), key=lambda r: r[0])
-    weights, _, meta = P.load_state(spark, str(tmp_path / "a" / "best"))
+    best = run_state.best_epoch(run_state.history(spark, str(tmp_path / "a")))
+    weights, _ = run_state.load(spark, str(tmp_path / "a"), best, P.LR)
     loss, acc = P.evaluate(feats, weights)
-    assert acc == best_epoch[4] and abs(loss - best_epoch[3]) < 1e-6 and meta["epoch"] == best_epoch[0]
-    P.fit(feats, init, str(tmp_path / "b"), stop_after=1)
-    resumed = [tuple(r) for r in P.fit(feats, init, str(tmp_path / "b")).orderBy("epoch").collect()]
+    assert acc == best_epoch[4] and abs(loss - best_epoch[3]) < 1e-6 and best == best_epoch[0]
+    P.fit(feats, init, f"file://{tmp_path}/b", stop_after=1)
+    resumed = [tuple(r) for r in P.fit(feats, init, f"file://{tmp_path}/b").orderBy("epoch").collect()]
     for a, b in zip(full, resumed):
         assert a[0] == b[0] and a[5] == b[5]
         assert all(math.isclose(u, v, rel_tol=1e-9) for u, v in zip(a[1:5], b[1:5]))
