@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 
 def score_with_model(make_predict_fn: Callable, ids: Column, mask: Column, width: int,
-                     batch_size: int = 256) -> Column:
+                     batch_size: int = 32) -> Column:
     """Column of model outputs (array<double>) for ids and masks of `width`."""
     udf = predict_batch_udf(
         make_predict_fn, return_type=ArrayType(DoubleType()), batch_size=batch_size,
@@ -45,19 +45,20 @@ def score_padded(rows: DataFrame, make_predict_fn: Callable, by: str = "split",
     return result
 
 
-def mean_pool_classifier(emb: np.ndarray, head: dict[str, np.ndarray]) -> Callable:
-    """A predict-function factory for a pooled-embedding classifier:
-    features = mean of embedding rows where the mask is 1, then
-    logits = fc2 relu(fc1 f + b1) + b2."""
-    emb = np.asarray(emb, dtype=np.float64)
-    w = {k: np.asarray(v, dtype=np.float64) for k, v in head.items()}
+def onnx_classifier(model: bytes) -> Callable:
+    """A predict-function factory for a classifier in ONNX format whose inputs
+    are `input_ids` and `attention_mask` and whose output is `logits`."""
 
     def make_predict_fn():
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1  # tasks already use every core
+        session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+
         def predict(ids: np.ndarray, masks: np.ndarray) -> np.ndarray:
-            m = masks.astype(np.float64)
-            feats = (emb[ids.astype(np.int64)] * m[:, :, None]).sum(axis=1) / m.sum(axis=1, keepdims=True)
-            hidden = np.maximum(feats @ w["fc1.w"].T + w["fc1.b"], 0.0)
-            return hidden @ w["fc2.w"].T + w["fc2.b"]
+            inputs = {"input_ids": ids.astype(np.int64), "attention_mask": masks.astype(np.int64)}
+            return session.run(["logits"], inputs)[0].astype(np.float64)
 
         return predict
 

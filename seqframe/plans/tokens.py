@@ -9,6 +9,7 @@ from seqframe.operators import tokens as T
 from seqframe.operators.batches import batch_of, seeded_hash
 from seqframe.operators.order import with_ordinal
 from seqframe.operators.partitioning import spread
+from seqframe.plans.reviews import BATCH_SIZE, shuffled_batches
 from seqframe.session import cut_lineage
 from seqframe.sources import reviews as R
 from seqframe.sources.tables import load
@@ -168,3 +169,25 @@ def shard_label_counts(shards: DataFrame) -> DataFrame:
         F.count(F.when(F.col("label") == 0, 1)).alias("negatives"),
     )
 
+
+WORKERS = 4
+
+
+def worker_epoch_batches(spark: SparkSession, tables_dir: str, workers: int = WORKERS) -> DataFrame:
+    """Each epoch's full batches of padded train reviews, dealt to parallel trainer workers.
+
+    Every worker gets equally many, so that none waits for the others at an
+    epoch's end; what doesn't divide is left out.
+    """
+    places = shuffled_batches(spark, tables_dir)
+    kept = places.groupBy("epoch").agg(
+        (F.floor(F.floor(F.count("*") / BATCH_SIZE) / workers) * workers).alias("kept")
+    )
+    rows = padded(spark, tables_dir).where(F.col("split") == "train")
+    dealt = places.join(kept, "epoch").where(F.col("batch_id") < F.col("kept")).join(rows, "review_id")
+    fields = {"review_ids": "review_id", "labels": "label", "input_ids": "input_ids", "attention_mask": "attention_mask"}
+    batches = dealt.groupBy("epoch", "batch_id").agg(F.array_sort(F.collect_list(F.struct("position", *fields.values()))).alias("b"))
+    return batches.select(
+        "epoch", (F.col("batch_id") % workers).cast("int").alias("worker"), F.floor(F.col("batch_id") / workers).alias("step"),
+        *[F.col(f"b.{column}").alias(name) for name, column in fields.items()],
+    )

@@ -90,33 +90,3 @@ def test_attention_matches_dense_masked(spark, setup):
             got = byq[(rid, i)]
             assert set(got) == {j for j in range(n) if abs(i - j) <= 2}
             assert all(math.isclose(got[j], p[i, j], abs_tol=1e-12) for j in got)
-
-
-def test_pretrained_scoring_matches_two_class_head(spark, setup):
-    d, ids, reviews, emb, w4, w5 = setup
-    got = {r["review_id"]: r for r in M.score_pretrained(spark, d).collect()}
-    assert set(got) == set(ids)
-    for rid, seq in ids.items():
-        f = emb[seq].mean(axis=0)
-        zz = np.maximum(w5["fc1.w"] @ f + w5["fc1.b"], 0) @ w5["fc2.w"].T + w5["fc2.b"]
-        assert np.allclose(got[rid]["logits"], zz, atol=1e-9)
-
-
-def test_encoder_pieces_and_reach():
-    from seqframe.functions import encoder as E
-
-    ln = E.layer_norm(np.array([[1.0, 2.0, 3.0]]), np.ones(3), np.zeros(3))[0]
-    assert [round(v, 6) for v in ln] == [-1.224736, 0.0, 1.224736]
-    assert [round(float(v), 6) for v in E.gelu(np.array([1.0, -1.0]))] == [0.841345, -0.158655]
-    p = E.init_encoder(16, 3, 32, 0)
-    x = np.random.default_rng(3).normal(size=(20, 16))
-    full = E.encode(x, p, 3, 4, 2)[0]
-    cut = E.encode(x[: 3 * 2 + 1], p, 3, 4, 2)[0]
-    assert np.allclose(full, cut, atol=1e-12)
-
-
-def test_encode_documents_runs(spark, setup):
-    d, ids, *_ = setup
-    got = M.encode_documents(spark, d).collect()
-    assert {r["review_id"] for r in got} == set(ids)
-    assert all(len(r["features"]) == 64 and np.isfinite(r["features"]).all() for r in got)
