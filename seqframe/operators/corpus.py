@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from seqframe.functions.text import CORPUS_REMOVED_CHARS, code_points, delete_chars
 from seqframe.operators.order import with_ordinal
-from seqframe.operators.partitioning import compute_partitions
 from seqframe.sources.corpus import ingest_corpus
 
 
@@ -145,12 +144,8 @@ def next_char_windows_corpus(positioned: DataFrame, seq_len: int) -> DataFrame:
         (F.expr(f"pos div {s}") - 1).alias("sample_id"), "pos",
         F.substring("piece", 1, 1).alias("piece"),
     )
-    # The explicit hash partitioning by sample is the grouping's own exchange
-    # (pieces do not combine map-side, a sample has at most three), and its
-    # fixed count keeps the per-sample work spread when the corpus is small.
-    parts = own.unionByName(carry)
-    parts = parts.repartition(compute_partitions(parts), "sample_id")
-    grouped = parts.groupBy("sample_id").agg(
+    # Pieces don't combine before the shuffle: a sample has at most three.
+    grouped = own.unionByName(carry).groupBy("sample_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "piece"))).alias("parts")
     )
     window = F.array_join(F.transform("parts", lambda x: x["piece"]), "")

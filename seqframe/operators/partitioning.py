@@ -1,28 +1,22 @@
 """Partitioning for compute-heavy stages.
 
-Adaptive execution sizes shuffle partitions by bytes, which suits JVM
-operators.  Python stages (tokenizing, model maths) cost far more per byte,
-so before them rows are hash-spread over an explicit number of partitions,
-at least two per core of the cluster; an explicit count is never coalesced.
+Python stages (tokenizing, model maths) cost far more per byte than the JVM
+operators that adaptive execution sizes partitions for.  Before them, rows are
+rebalanced by their key: adaptive execution splits what is too large
+and merges what is too small, at any size of the data.  It may go down to
+`LEAST_BYTES` per partition instead of its usual megabyte, so that small tables of
+expensive rows still use every core.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-
-def compute_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+LEAST_BYTES = "16k"
+_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition `df` by `key` over `compute_partitions` partitions.
-
-    The partitioning expression is a hash of the key rather than the key
-    itself, so the planner never treats it as a duplicate of an upstream
-    exchange on the same key (which adaptive execution may have coalesced).
-    """
-    return df.repartition(compute_partitions(df), F.xxhash64(key))
+    """Deal the rows of `df` out by `key`, evenly and in as many parts as their size asks for."""
+    df.sparkSession.conf.set(_SETTING, LEAST_BYTES)
+    return df.hint("rebalance", key)

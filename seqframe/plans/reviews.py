@@ -130,14 +130,13 @@ def split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of a train and a test review with equal normalised text.
 
     Reviews join on a SHA-256 digest of the normalised text, so the shuffle
-    carries 32-byte keys instead of whole texts; adaptive execution splits a
+    carries 64-digit keys instead of whole texts; adaptive execution splits a
     key that many reviews share.
     """
-    rows = spread(valid(spark, tables_dir, []).where(F.col("split").isin(*R.LABELLED_SPLITS)), "review_id")
+    rows = spread(valid(spark, tables_dir, ["text"]).where(F.col("split").isin(*R.LABELLED_SPLITS)), "review_id")
     keyed = rows.select(
         "review_id", "split", "label", F.sha2(overlap_key(F.col("text")), 256).alias("k"),
-        (F.length(overlap_key(F.col("text"))) > 0).alias("non_empty"),
-    ).where("non_empty")
+    ).where(F.col("k") != F.sha2(F.lit(""), 256))
     train = keyed.where(F.col("split") == "train").select(
         F.col("review_id").alias("train_review_id"), F.col("label").alias("train_label"), "k"
     )
@@ -164,7 +163,7 @@ WHERE a.split = 'train' AND b.split = 'test' AND a.k <> ''
 def review_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named splits: train, val (the test split) and a 40-review toy slice
     from the middle of train in review_id order (toy rows are also train)."""
-    rows = valid(spark, tables_dir, []).select("review_id", "split", "text", "label")
+    rows = valid(spark, tables_dir, ["text"]).select("review_id", "split", "text", "label")
     train = rows.where(F.col("split") == "train")
     n = train.count()
     start = n // 2 - TOY_SIZE // 2
@@ -195,7 +194,7 @@ def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     The limit is the feature: a ranked window with a row limit, which Spark
     turns into a per-partition top-k before the shuffle.
     """
-    rows = valid(spark, tables_dir, []).withColumn("_h", seeded_hash(SEED, F.col("review_id")))
+    rows = valid(spark, tables_dir, ["text"]).withColumn("_h", seeded_hash(SEED, F.col("review_id")))
     w = Window.partitionBy("split").orderBy("_h", "review_id")
     # Filtering on the row number itself lets Spark insert a partial top-k
     # (WindowGroupLimit) before the shuffle, so a split never lands whole in

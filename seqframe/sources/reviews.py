@@ -28,14 +28,19 @@ def latest_per_review(rows: DataFrame, columns: list[str] | None = None) -> Data
     """One row per review_id: latest loaded_at wins, then the longer text.
 
     `columns` limits the carried columns (validation needs split, text and
-    label), so the scan reads only what the caller uses.
+    label), so the scan reads only what the caller uses.  If `text` isn't among
+    them, one letter stands for any text with content, and no text is shuffled.
     """
+    length = F.coalesce(F.length("text"), F.lit(-1))
+    if columns is not None and "text" not in columns:
+        rows = rows.withColumns({"text": F.when(F.regexp_like("text", F.lit(_NON_SPACE)), F.lit("x")), "_length": length})
+        length = F.col("_length")
     keep = REVIEW_COLUMNS if columns is None else [
         c for c in REVIEW_COLUMNS if c in set(columns) | {"review_id", "split", "text", "label"}
     ]
     winner = F.max_by(
         F.struct(*[F.col(c) for c in keep if c != "review_id"]),
-        F.struct(F.col("loaded_at"), F.coalesce(F.length("text"), F.lit(-1))),
+        F.struct(F.col("loaded_at"), length.alias("length")),
     )
     return rows.groupBy("review_id").agg(winner.alias("_r")).select("review_id", "_r.*").select(*keep)
 
@@ -57,9 +62,10 @@ def with_reason(rows: DataFrame) -> DataFrame:
 
 def valid_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The clean review table: one valid row per review_id, as stored
-    (only `columns`, plus the key and the validated fields, when given)."""
+    (only `columns`, plus the key, split and label, when given)."""
     kept = latest_per_review(raw, columns)
-    return with_reason(kept).where(F.col("reason").isNull()).select(*kept.columns)
+    wanted = [c for c in kept.columns if c != "text" or columns is None or "text" in columns]
+    return with_reason(kept).where(F.col("reason").isNull()).select(*wanted)
 
 
 def quarantined_reviews(raw: DataFrame) -> DataFrame:
@@ -69,11 +75,6 @@ def quarantined_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def labelled_reviews(raw: DataFrame) -> DataFrame:
-    """Valid reviews of the train and test splits."""
-    return valid_reviews(raw).where(F.col("split").isin(*LABELLED_SPLITS))
-
-
 def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Merge a batch of raw rows into the review table at `table_dir`.
 
