@@ -107,8 +107,3 @@ def sample_softmax(vec: Column, u: Column, temperature: float = 1.0) -> Column:
     if not temperature > 0:
         raise ValueError("temperature must be above 0")
     return _draw_udf(float(temperature))(vec, u)
-
-
-def is_usable(vec: Column) -> Column:
-    """Non-null, non-empty and free of null and NaN elements."""
-    return vec.isNotNull() & (F.size(vec) > 0) & ~F.exists(vec, lambda x: x.isNull() | F.isnan(x))

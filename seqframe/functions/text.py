@@ -28,11 +28,6 @@ def delete_chars(text: Column, chars: str) -> Column:
     return F.translate(text, chars, "")
 
 
-def count_deleted(text: Column, chars: str) -> Column:
-    """Number of code points `delete_chars` removes; 0 for null text."""
-    return F.coalesce(F.length(text) - F.length(delete_chars(text, chars)), F.lit(0)).cast("long")
-
-
 def collapse_whitespace(text: Column) -> Column:
     """Collapse each whitespace run to one space and trim both ends."""
     return F.trim(F.regexp_replace(text, WHITESPACE_RUN, " "))

@@ -172,41 +172,28 @@ def split_window(window: Column, seq_len: int) -> tuple[Column, Column]:
     return F.substring(window, 1, seq_len), F.substring(window, 2, seq_len)
 
 
-DENSE_LIMIT = 65536
-
-
-def vocab_map(vocab_rows) -> Column:
-    """A literal map ch -> idx from collected (idx, ch) vocabulary rows."""
-    pairs = []
-    for row in sorted(vocab_rows, key=lambda r: r["idx"]):
-        pairs += [F.lit(row["ch"]), F.lit(int(row["idx"]))]
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*pairs)
-
-
 def char_lookup(vocab_rows):
     """A function character column -> vocabulary id (null when unknown).
 
-    When every code point of the alphabet is below 65,536 the id comes from a
-    dense literal array indexed by code point (constant time); otherwise from
-    a map literal, which Spark searches key by key.
+    Ids stand in literal arrays of 256 code points each, one for every such
+    stretch that the alphabet touches, so a lookup takes the same few steps for
+    any alphabet.
     """
-    rows = list(vocab_rows)
-    top = max((ord(r["ch"]) for r in rows), default=-1)
-    if top < DENSE_LIMIT:
-        dense = [-1] * (top + 1)
-        for r in rows:
-            dense[ord(r["ch"])] = int(r["idx"])
-        table = F.array(*[F.lit(v) for v in dense]).cast("array<int>")
-
-        def lookup(c):
-            idx = F.try_element_at(table, (F.ascii(c) + 1).cast("int"))
-            return F.when(idx >= 0, idx)
-
-        return lookup
-    mapping = vocab_map(rows)
-    return lambda c: F.element_at(mapping, c)
+    pages: dict[int, list[int]] = {}
+    for r in vocab_rows:
+        high, low = divmod(ord(r["ch"]), 256)
+        pages.setdefault(high, [-1] * 256)[low] = int(r["idx"])
+    order = {high: i + 1 for i, high in enumerate(sorted(pages))}
+    page_of = F.array(*[F.lit(order.get(high, 0)) for high in range(max(pages, default=-1) + 1)]).cast("array<int>")
+    tables = F.array(*[F.array(*map(F.lit, pages[high])) for high in order]).cast("array<array<int>>")
+
+    def lookup(c):
+        code = F.ascii(c)
+        page = F.get(page_of, F.shiftright(code, 8))
+        idx = F.get(F.get(tables, page - 1), F.pmod(code, F.lit(256)))
+        return F.when(idx >= 0, idx)
+
+    return lookup
 
 
 def encode_chars(text: Column, lookup, unknown_id: int | None = None) -> Column:

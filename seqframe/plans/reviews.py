@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from seqframe.functions.text import collapse_whitespace
 from seqframe.functions.unicode import nfc
-from seqframe.operators.batches import batch_of, seeded_hash
-from seqframe.operators.order import hash_bucket, with_ordinal
+from seqframe.operators.batches import assign_batches, seeded_hash
+from seqframe.operators.order import with_ordinal
 from seqframe.operators.partitioning import spread
 from seqframe.sources import reviews as R
 from seqframe.sources.tables import load
@@ -218,11 +218,8 @@ def shuffled_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_epoch = train.select(
         "review_id", F.explode(F.array(*[F.lit(e) for e in SHUFFLE_EPOCHS])).alias("epoch")
     )
-    staged = per_epoch.withColumn("_h", seeded_hash(SEED, F.col("epoch"), F.col("review_id")))
-    ranked = with_ordinal(staged, ["_h", "review_id"], partition_by=["epoch"], out="rank",
-                          bucket=hash_bucket(F.col("_h")))
-    batch_id, position = batch_of(F.col("rank"), BATCH_SIZE)
-    return ranked.select("epoch", "review_id", batch_id.alias("batch_id"), position.alias("position"))
+    batches = assign_batches(per_epoch, "review_id", SEED, BATCH_SIZE, F.col("epoch"), ["epoch"])
+    return batches.select("epoch", "review_id", "batch_id", "position")
 
 
 SHUFFLED_BATCHES_SQL = f"""

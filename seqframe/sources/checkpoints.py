@@ -77,7 +77,3 @@ def load_weights(tensors: DataFrame, ckpt_id: int) -> dict[str, np.ndarray]:
     """Tensors of one checkpoint as float64 arrays of their shapes."""
     rows = tensors.where(F.col("ckpt_id") == int(ckpt_id)).select("name", "shape", "values").collect()
     return {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"]) for r in rows}
-
-
-def gru_layers(weights: dict[str, np.ndarray]) -> int:
-    return len({n.split(".")[0] for n in weights if n.startswith("l")})

@@ -75,3 +75,19 @@ def test_predictions_written_keyed(spark, tmp_path):
     write_keyed(preds, out, "review_id", partition_by=["split"])
     back = spark.read.parquet(out)
     assert back.count() == preds.count() == back.select("review_id").distinct().count()
+
+
+def test_outputs_in_a_folder_given_as_uri(spark, tmp_path):
+    from seqframe.plans.char_model import GENERATE_SCHEMA, pending, write_generations
+    from seqframe.streaming import sink
+
+    out = f"file://{tmp_path}/out"
+    assert sink.read_batches(spark, out, "k long, v string").count() == 0
+    for batch, value in enumerate("ab"):
+        sink.write_batch(spark.createDataFrame([(1, value)], "k long, v string"), out, batch)
+    assert sink.latest(sink.read_batches(spark, out, "k long, v string"), ["k"]).first()["v"] == "b"
+    prompts = spark.createDataFrame([(1,), (2,)], "prompt_id long")
+    done = f"file://{tmp_path}/texts"
+    assert pending(prompts, done).count() == 2
+    write_generations(spark.createDataFrame([(1, 1, "t", 1)], GENERATE_SCHEMA), done)
+    assert [r["prompt_id"] for r in pending(prompts, done).collect()] == [2]

@@ -1,5 +1,6 @@
 """Chains of resumed runs, and batches for parallel workers, on hand-worked rows."""
 
+from seqframe.operators.batches import assign_batches
 from seqframe.plans import tokens, training_logs
 from seqframe.plans.reviews import shuffled_batches
 from tests.conftest import tables
@@ -39,3 +40,12 @@ def test_workers_get_equally_many_full_batches(spark):
             assert list(r["review_ids"]) == [places[epoch, batch, i] for i in range(12)]
             assert all(len(r[c]) == 12 for c in ("labels", "input_ids", "attention_mask"))
         assert 0 <= sum(1 for e, _, _ in places if e == epoch) - 12 * len(own) <= 47
+
+
+def test_last_short_batch_may_be_dropped(spark):
+    rows = spark.range(50).selectExpr("id", "id % 2 as side")
+    for groups, full in (([], 4), (["side"], 4)):
+        every = assign_batches(rows, "id", 7, 12, partition_by=groups).collect()
+        kept = assign_batches(rows, "id", 7, 12, partition_by=groups, drop_last=True).collect()
+        assert len(every) == 50 and len(kept) == 12 * full
+        assert set(map(tuple, kept)) <= set(map(tuple, every)) and {r["position"] for r in kept} == set(range(12))
