@@ -2,36 +2,40 @@
 
 Rules:
   * normalise: canonical decomposition, drop combining marks (category Mn),
-    lower-case; drop U+0000, U+FFFD and control characters (category C*)
-    other than tab, LF and CR;
-  * words: split on whitespace; each punctuation character (ASCII 33-47,
+    lower-case; drop U+FFFD and control characters (category C*) that aren't
+    white space;
+  * words: split on white space; each punctuation character (ASCII 33-47,
     58-64, 91-96, 123-126, or any Unicode P category) is a word of its own;
   * pieces: a word longer than 100 characters is [UNK]; otherwise take the
     longest prefix of the rest that is a token ('##' before it except at the
     word's start); a word that cannot be covered becomes one [UNK].
 
-`PyWordPiece` states the rules in plain Python; `fast_tokenizer` configures
-the installed Rust `tokenizers` library to the same rules and is used inside
-Spark tasks when present.  The test suite checks that they agree.
+Every job that needs words or pieces takes them from here, so they all see the
+same words.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 CLS_ID, SEP_ID, PAD_ID = 2, 3, 0
 UNK_TOKEN = "[UNK]"
 MAX_WORD_CHARS = 100
+#: Words whose pieces a worker keeps at most.
+KEPT_WORDS = 200_000
 
 
-def _is_control(c: str) -> bool:
-    if c in "\t\n\r":
-        return False
-    return unicodedata.category(c).startswith("C")
+class _Characters(dict):
+    """A table for str.translate that works out each character's entry once."""
 
+    def __init__(self, rule: Callable[[str], str | None]):
+        super().__init__()
+        self._rule = rule
 
-def _is_space(c: str) -> bool:
-    return c in "\t\n\r " or c.isspace()
+    def __missing__(self, code: int) -> str | None:
+        self[code] = found = self._rule(chr(code))
+        return found
 
 
 def is_punctuation(c: str) -> bool:
@@ -41,36 +45,31 @@ def is_punctuation(c: str) -> bool:
     return unicodedata.category(c).startswith("P")
 
 
+def _clean(c: str) -> str | None:
+    if c.isspace():
+        return " "
+    return None if c == "\ufffd" or unicodedata.category(c).startswith("C") else c
+
+
+_CLEAN = _Characters(_clean)
+_UNMARKED = _Characters(lambda c: None if unicodedata.category(c) == "Mn" else c)
+_PARTED = _Characters(lambda c: f" {c} " if is_punctuation(c) else c)
+
+
 def normalize(text: str) -> str:
     """Decompose, strip accents, lower-case and drop control characters."""
-    kept = []
-    for c in text:
-        if c == "\0" or c == "�" or _is_control(c):
-            continue
-        kept.append(" " if _is_space(c) else c)
-    decomposed = unicodedata.normalize("NFD", "".join(kept))
-    return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower()
-
-
-def split_words(text: str) -> list[str]:
-    """Words of normalised text: whitespace splits, punctuation stands alone."""
-    words: list[str] = []
-    for chunk in text.split():
-        current = []
-        for c in chunk:
-            if is_punctuation(c):
-                if current:
-                    words.append("".join(current))
-                    current = []
-                words.append(c)
-            else:
-                current.append(c)
-        if current:
-            words.append("".join(current))
-    return words
-
-
-class PyWordPiece:
+    text = text.translate(_CLEAN)
+    if not text.isascii():
+        text = unicodedata.normalize("NFD", text).translate(_UNMARKED)
+    return text.lower()
+
+
+def words_of(text: str) -> list[str]:
+    """Normalised words of a text, the units that pieces are cut from."""
+    return normalize(text).translate(_PARTED).split()
+
+
+class WordPiece:
     """Greedy longest-match-first WordPiece over a token -> id dictionary."""
 
     def __init__(self, vocab: dict[str, int]):
@@ -79,12 +78,11 @@ class PyWordPiece:
         self._cache: dict[str, list[int]] = {}
 
     def word_ids(self, word: str) -> list[int]:
-        hit = self._cache.get(word)
-        if hit is not None:
-            return hit
-        ids = self._cut(word)
-        if len(self._cache) < 200_000:
-            self._cache[word] = ids
+        ids = self._cache.get(word)
+        if ids is None:
+            if len(self._cache) >= KEPT_WORDS:
+                self._cache.clear()
+            ids = self._cache[word] = self._cut(word)
         return ids
 
     def _cut(self, word: str) -> list[int]:
@@ -107,38 +105,6 @@ class PyWordPiece:
 
     def encode(self, text: str) -> list[int]:
         ids = []
-        for w in split_words(normalize(text)):
+        for w in words_of(text):
             ids.extend(self.word_ids(w))
         return ids
-
-
-def fast_tokenizer(vocab: dict[str, int]):
-    """The Rust tokenizer configured to the same rules, or None."""
-    try:
-        from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
-    except ImportError:
-        return None
-    tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token=UNK_TOKEN, max_input_chars_per_word=MAX_WORD_CHARS))
-    tok.normalizer = normalizers.BertNormalizer(
-        clean_text=True, handle_chinese_chars=False, strip_accents=True, lowercase=True
-    )
-    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    return tok
-
-
-class Encoder:
-    """Encodes batches of texts to ids (without [CLS]/[SEP])."""
-
-    def __init__(self, vocab: dict[str, int], prefer_fast: bool = True):
-        self.fast = fast_tokenizer(vocab) if prefer_fast else None
-        self.slow = PyWordPiece(vocab)
-
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        if self.fast is not None:
-            return [e.ids for e in self.fast.encode_batch(texts, add_special_tokens=False)]
-        return [self.slow.encode(t) for t in texts]
-
-
-def words_of(text: str) -> list[str]:
-    """Normalised words of a text, the units the pieces are cut from."""
-    return split_words(normalize(text))

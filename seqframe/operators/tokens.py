@@ -23,13 +23,13 @@ MAX_LENGTH = 512
 SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 
 # Encoders built in this Python worker, keyed by the vocabulary's tag.
-_ENCODERS: dict[str, WP.Encoder] = {}
+_ENCODERS: dict[str, WP.WordPiece] = {}
 
 
-def _encoder(tag: str, bc) -> WP.Encoder:
+def _encoder(tag: str, bc) -> WP.WordPiece:
     enc = _ENCODERS.get(tag)
     if enc is None:
-        enc = WP.Encoder(bc.value)
+        enc = WP.WordPiece(bc.value)
         _ENCODERS[tag] = enc
     return enc
 
@@ -50,8 +50,8 @@ def wordpiece_ids(spark: SparkSession, vocab: dict[str, int]):
         values = texts.tolist()
         present = [i for i, t in enumerate(values) if t is not None]
         out: list = [None] * len(values)
-        for i, ids in zip(present, enc.encode_batch([values[i] for i in present])):
-            out[i] = ids
+        for i in present:
+            out[i] = enc.encode(values[i])
         return pd.Series(out, index=texts.index, dtype=object)
 
     return encode

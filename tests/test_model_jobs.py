@@ -21,7 +21,7 @@ def setup(spark):
     d = tables("odd")
     tensors = load(spark, d, "model_tensors")
     vocab = T.vocab_dict(load(spark, d, "wordpieces"))
-    enc = WP.PyWordPiece(vocab)
+    enc = WP.WordPiece(vocab)
     reviews = R.valid_reviews(load(spark, d, "reviews")).collect()
     ids = {}
     for r in reviews:

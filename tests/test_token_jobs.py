@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from seqframe.functions import wordpiece as WP
 from seqframe.operators import tokens as T
@@ -14,12 +15,25 @@ from tests.conftest import tables
 SMALL_VOCAB = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "the", "film", "was", "un", "##believ", "##able", "!", "cafe"]
 
 
-def test_worked_example_both_engines():
+def independent_tokenizer(vocab):
+    """Another implementation of the same scheme, to compare with."""
+    tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token="[UNK]", max_input_chars_per_word=100))
+    tok.normalizer = normalizers.BertNormalizer(clean_text=True, handle_chinese_chars=False, strip_accents=True, lowercase=True)
+    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    return tok
+
+
+def test_worked_example():
     vocab = {t: i for i, t in enumerate(SMALL_VOCAB)}
     texts = ["The film was unbelievable!", "Café unz", ""]
     want = [[4, 5, 6, 7, 8, 9, 10], [11, 1], []]
-    assert [WP.PyWordPiece(vocab).encode(t) for t in texts] == want
-    assert WP.Encoder(vocab).encode_batch(texts) == want
+    assert [WP.WordPiece(vocab).encode(t) for t in texts] == want
+    assert [independent_tokenizer(vocab).encode(t).ids for t in texts] == want
+
+
+def test_words_split_at_every_white_space():
+    assert WP.words_of("a\x0bb\x0cc\x85d\u00a0e\u2003f\x00g\u200bh\ufffd") == ["a", "b", "c", "d", "e", "fgh"]
+    assert WP.words_of("E\u0301TE\u0301, (10/10)…") == ["ete", ",", "(", "10", "/", "10", ")", "…"]
 
 
 def test_pad_truncate_worked_example(spark):
@@ -35,12 +49,12 @@ def test_pad_truncate_worked_example(spark):
 def test_tokenize_matches_brute_force(spark, scale):
     d = tables(scale)
     vocab = T.vocab_dict(load(spark, d, "wordpieces"))
-    slow = WP.PyWordPiece(vocab)
+    other = independent_tokenizer(vocab)
     texts = {r["review_id"]: r["text"] for r in R.valid_reviews(load(spark, d, "reviews")).collect()}
     got = {r["review_id"]: r["input_ids"] for r in P.tokenize_reviews(spark, d).collect()}
     assert set(got) == set(texts)
     for rid, text in texts.items():
-        assert got[rid] == [2] + slow.encode(text) + [3], rid
+        assert got[rid] == [2] + other.encode(text).ids + [3], rid
 
 
 @pytest.mark.parametrize("scale", ["odd"])
