@@ -34,3 +34,9 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
         return False
     files.mkdirs(to.getParent())
     return files.rename(where, to)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder and what it holds.  Only for folders that the caller has made itself."""
+    files, where = _located(spark, path)
+    files.delete(where, True)

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqframe import files
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table named `name` inside `tables_dir`."""
@@ -44,9 +46,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 _LOCAL_ROOT: str | None = None
 
 
+#: Folders that `scratch_dir` has named in this process.
+_SCRATCH: list[str] = []
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _SCRATCH.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete what this process has written below the checkpoint root.
+
+    Call it once the results are stored: results that aren't written yet may
+    still read these folders.
+    """
+    while _SCRATCH:
+        files.remove(spark, _SCRATCH.pop())
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -54,7 +72,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return a DataFrame reading it.
 
     The plan is computed once; later passes read the written table, and a
-    lost executor never forces the upstream plan to be recomputed.
+    lost executor never forces the upstream plan to be recomputed.  The table
+    stays until `remove_scratch`.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "lineage")
