@@ -57,10 +57,12 @@ def boost(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3,
 def _split(values, slope, bend, inside) -> tuple[int, float]:
     """The feature and threshold that part the rows `inside` best; nothing moves if none helps."""
     best, found = 1e-6, (0, np.inf)
-    total, weight = slope[inside].sum(), bend[inside].sum()
+    slope, bend = slope[inside], bend[inside]
+    total, weight = slope.sum(), bend.sum()
     for k, (known, code) in enumerate(values):
-        left = np.cumsum(np.bincount(code[inside], slope[inside], len(known)))[:-1]
-        size = np.cumsum(np.bincount(code[inside], bend[inside], len(known)))[:-1]
+        own = code[inside]
+        left = np.cumsum(np.bincount(own, slope, len(known)))[:-1]
+        size = np.cumsum(np.bincount(own, bend, len(known)))[:-1]
         gain = left**2 / (size + 1) + (total - left) ** 2 / (weight - size + 1) - total**2 / (weight + 1)
         if len(gain) and gain.max() > best:
             best, found = gain.max(), (k, float(known[gain.argmax()]))

@@ -19,7 +19,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -46,13 +46,20 @@ _AT = re.compile(r"@|[\[({] ?(?:at|AT) ?[\])}] ?| (?:[\[({] ?)?(?:at|AT)(?: ?[\]
 _SITE = re.compile(r"[\w-]{1,63}(?:(?:\.| ?[\[({] ?(?:dot|DOT) ?[\])}] ?| (?:dot|DOT) )[\w-]{1,63})+")
 _NUMBERS = re.compile(r"(?<![\w+(])[+(]{0,2}[0-9][0-9 ().+/-]{5,}+(?<=[0-9 ().+/-])")
 _DIGITS = re.compile(r"[0-9]+")
+_MORE = re.compile(r"\.[0-9]")
+_CLOSED = re.compile(r"\([^()]*\)")
+_DIGIT_BEFORE = re.compile(r"[0-9)][ -]?$")
+_DIGIT_AFTER = re.compile(r"[ ./:-]?[(+]?[0-9]")
+_LAST_WORD = re.compile(r"\w*$")
+_SPELT = re.compile(r"[\[({]|dot")
+_SHAPE = str.maketrans("123456789", "000000000")
 #: Words that announce a kind, in English, German, French and Spanish.
 _HINTS = {
-    PHONE: re.compile(r"phone|tel|call|fax|mobil|cell|handy|ruf|appel|llam", re.I),
+    PHONE: re.compile(r"phone|tel|tél|call|fax|mobil|móvil|cell|handy|ruf|appel|llam|portable", re.I),
     CARD: re.compile(r"card|visa|master|amex|credit|karte|carte|tarjeta", re.I),
     EMAIL: re.compile(r"mail|contact|kontakt|correo|write|schreib", re.I),
 }
-_MOST_PARTS = 5
+_MOST_DIGITS = 19  # of a card; phone numbers have up to 15
 
 
 def luhn(digits: str) -> bool:
@@ -99,15 +106,24 @@ def proposals(text: str) -> list[Span]:
         if start < m.start() and (site := _SITE.match(text, m.end())):
             found.add((EMAIL, start, site.end()))
     for run in _NUMBERS.finditer(text):
-        parts = [(p.start() + run.start(), p.end() + run.start()) for p in re.finditer(r"[^ ]+", run[0])]
-        for i, (start, _) in enumerate(parts):
-            for _, end in parts[i: i + _MOST_PARTS]:
-                while not text[end - 1].isdigit() and end > start:
-                    end -= 1
-                if end - start > 30:
+        parts = []
+        for p in re.finditer(r"[^ ]+", run[0]):
+            if part := p[0].rstrip("().+/-"):
+                start = run.start() + p.start()
+                parts.append((start, start + len(part), sum(map(str.isdigit, part))))
+        for i, (first, _, _) in enumerate(parts):
+            digits = 0
+            for _, end, more in parts[i: i + _MOST_DIGITS]:  # each has a digit
+                digits += more
+                if digits > _MOST_DIGITS:
                     break
-                digits = sum(c.isdigit() for c in text[start:end])
-                found.update((kind, start, end) for kind, least, most in ((PHONE, 7, 15), (CARD, 13, 19)) if least <= digits <= most)
+                start = first
+                while text[start] == "(" and not _CLOSED.match(text, start, end):
+                    start += 1  # opened before the number, closed after it
+                if 7 <= digits <= 15:
+                    found.add((PHONE, start, end))
+                if digits >= 13 and luhn("".join(_DIGITS.findall(text, start, end))):
+                    found.add((CARD, start, end))
     return sorted(found)
 
 
@@ -115,15 +131,26 @@ def features(text: str, span: Span) -> list[int]:
     """Format and surroundings of a proposal, as small whole numbers."""
     kind, start, end = span
     part, before, after = text[start:end], text[max(0, start - 24): start], text[end: end + 12]
-    groups = [len(g) for g in _DIGITS.findall(part)] or [0]
-    digits = "".join(_DIGITS.findall(part))
-    last = re.search(r"\w*$", part)[0]
+    found = _DIGITS.findall(part)
+    groups, digits = [len(g) for g in found] or [0], "".join(found)
+    size, shape = end - start + 1, part.translate(_SHAPE)
+    beside = text[max(0, start - size): max(0, start - 1)], text[end + 1: end + size]
+    last = _LAST_WORD.search(part, max(0, len(part) - 64))[0]
     return [
-        kind, len(digits), len(groups), groups[0], groups[-1], max(groups), min(groups), len(set(groups)),
-        *(part.count(c) for c in "+( .-/@"), bool(digits) and luhn(digits), int(digits[:1] or 0), len(part),
-        _kind_of(before[-1:]), _kind_of(after[:1]), *(bool(hint.search(before)) for hint in _HINTS.values()),
-        bool(re.search(r"[0-9)][ -]?$", before)), bool(re.match(r"[ ./-]?[(+]?[0-9]", after)),
-        before.count("+"), len(last), last.isalpha(), bool(re.search(r"[\[({]|dot", part)), part.count(")") - part.count("("),
+        kind, len(digits), len(groups), groups[0], groups[1] if groups[1:] else 0, groups[-1], max(groups), min(groups), len(set(groups)),
+        *(part.count(c) for c in "+( .-/@"), bool(digits) and luhn(digits), int(digits[:1] or 0), int(digits[:2] or 0), len(part),
+        *_lead(before), _kind_of(after[:1]), bool(_DIGIT_AFTER.match(after)),
+        len(last), last.isalpha(), bool(_SPELT.search(part)), part.count(")") - part.count("("),
+        *(shape == other.translate(_SHAPE) for other in beside),
+    ]
+
+
+@lru_cache(1024)
+def _lead(before: str) -> list[int]:
+    """What the text before a proposal tells; many proposals share it."""
+    return [
+        _kind_of(before[-1:]), *(bool(hint.search(before)) for hint in _HINTS.values()),
+        bool(_DIGIT_BEFORE.search(before)), before.count("+"),
     ]
 
 
@@ -140,9 +167,11 @@ class Finder:
         """kind, start, end and whether a rule found it, by kind and start."""
         text = text or ""
         plain, added = plain_spans(text), []
-        taken = {i for _, start, end in plain for i in range(start, end)}
-        if rest := [s for s in proposals(text) if taken.isdisjoint(range(s[1], s[2]))]:
-            chance = self.trees.chance(np.array([features(text, s) for s in rest]))
+        # Four groups of a longer dotted row, such as 06.12.34.56.78, may be part of a phone number.
+        taken = {i for k, start, end in plain if k != IP or not _MORE.match(text, end) for i in range(start, end)}
+        spaced = text.replace("\u00a0", " ").replace("\u202f", " ")
+        if rest := [s for s in proposals(spaced) if taken.isdisjoint(range(s[1], s[2]))]:
+            chance = self.trees.chance(np.array([features(spaced, s) for s in rest]))
             limit = np.array([self.thresholds[s[0]] for s in rest])
             good = [(-round(c, 6), s[1] - s[2], s) for c, t, s in zip(chance.tolist(), limit.tolist(), rest) if c >= t]
             for _, _, span in sorted(good):
@@ -165,6 +194,32 @@ def _word(rng: random.Random, least: int = 2) -> str:
     return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(least, 9)))
 
 
+#: National and international forms in English, German, French and Spanish text.
+#: `#` stands for any digit, `N` for 1 to 9 and `M` for 6 to 9.
+_PHONE_FORMS = {
+    "en": ["1 N## ### ####", "001 N## ### ####", "0N# #### ####", "0N### ######", "0N### ### ###", "(0N#) #### ####",
+           "0044 N# #### ####", "0044 N### ######", "0044 N### ### ###"],
+    "de": ["0N# N######", "0N## N######", "0N## N### ###", "0N## N## ## ##", "0N# N## ## ##", "0N# N#### ###", "0N# ## ## ## ##",
+           "0N#/N######", "0N###/N#####", "(0N#) N## ## ##", "(0N##) N#####", "0N#########", "0049 N# N######", "0049 N## N######",
+           "0049 N## N## ## ##", "0049 (0)N# N######", "+49 (0)N#/N######"],
+    "fr": ["0N ## ## ## ##", "0N ## ## ## ##", "0N ## ## ## ##", "0N########", "0033 N ## ## ## ##", "0033 N ## ## ## ##",
+           "0033 (0)N ## ## ## ##", "0033N########"],
+    "es": ["M## ### ###", "M## ## ## ##", "M# ### ## ##", "M########", "0034 M## ### ###", "0034 M## ## ## ##", "0034 M# ### ## ##",
+           "0034M########"],
+}
+_DRAWN = {"#": (0, 9), "N": (1, 9), "M": (6, 9)}
+
+
+def _phone(rng: random.Random) -> str:
+    form = rng.choice(_PHONE_FORMS[rng.choice(list(_PHONE_FORMS))]).replace(" ", rng.choice("    .-"))
+    return "".join(str(rng.randint(*_DRAWN[c])) if c in _DRAWN else c for c in form)
+
+
+def _amount(rng: random.Random) -> str:
+    thousands = [rng.choice(["000", f"{rng.randint(0, 999):03}"]) for _ in range(rng.randint(2, 4))]
+    return rng.choice(" .").join([_digits(rng, rng.randint(1, 3)), *thousands])
+
+
 def _made_up(rng: random.Random) -> tuple[int | None, str]:
     """An invented item for training and its kind; None for one that only looks like personal data."""
 
@@ -180,6 +235,7 @@ def _made_up(rng: random.Random) -> tuple[int | None, str]:
         lambda: (PHONE, f"({d(3)}) {d(3)}-{d(4)}"),
         lambda: (PHONE, rng.choice("-. ").join([d(3), d(3), d(4)])),
         lambda: (PHONE, f"+{rng.randint(1, 99)} {d(3)} {d(rng.randint(5, 7))}"),
+        *[lambda: (PHONE, _phone(rng))] * 8,
         lambda: (CARD, card),
         lambda: (CARD, sep.join(card[i: i + 4] for i in range(0, 16, 4))),
         lambda: (None, d(rng.randint(5, 18))),
@@ -189,6 +245,16 @@ def _made_up(rng: random.Random) -> tuple[int | None, str]:
         lambda: (None, f"97{rng.randint(8, 9)}-{d(1)}-{d(3)}-{d(5)}-{d(1)}"),
         lambda: (None, ".".join(d(3) for _ in range(rng.randint(3, 5)))),
         lambda: (None, " ".join(d(rng.randint(1, 4)) for _ in range(rng.randint(3, 7)))),
+        lambda: (None, " ".join(f"{rng.randint(0, 99):02}" for _ in range(rng.randint(3, 12)))),
+        lambda: (None, _amount(rng)),
+        lambda: (None, f"{_amount(rng)} - {_amount(rng)}"),
+        lambda: (None, f"DE{d(2)} {' '.join(''.join(rng.choices(string.digits, k=4)) for _ in range(4))} {d(2)}"),
+        lambda: (None, f"{rng.randint(0, 99999):0{rng.randint(7, 12)}}"),
+        lambda: (None, " ".join("".join(rng.choices(string.digits, k=rng.randint(1, 4))) for _ in range(rng.randint(3, 12)))),
+        lambda: (None, " ".join("".join(rng.choices(string.digits, k=size)) for size in [rng.randint(1, 4)] * rng.randint(3, 12))),
+        lambda: (None, " ".join(f"{rng.random() * 10 ** rng.randint(0, 3):.{rng.randint(1, 3)}f}" for _ in range(rng.randint(2, 6)))),
+        lambda: (None, rng.choice("/. -").join([f"{rng.randint(1, 28):02}", f"{rng.randint(1, 12):02}", str(rng.randint(1900, 2100))])
+                       + rng.choice(["", f" {rng.randint(0, 23):02}:{rng.randint(0, 59):02}", f" {rng.randint(0, 23):02} {rng.randint(0, 59):02}"])),
         lambda: (None, f"{d(3)}/{d(4)}-{d(2)}"),
         lambda: (None, f"{name} at {site}.{_word(rng, 4)}"),
         lambda: (None, f"{name}@{site}"),
@@ -208,8 +274,14 @@ def _examples(rng: random.Random, sentences: int) -> tuple[np.ndarray, np.ndarra
             elif rng.random() < 0.7:
                 text += " " + _word(rng)
             text += " " if text else ""
+            opened, closed = rng.choice([("", "")] * 4 + [("", "."), ("", ","), ("(", ")")])
+            text += opened
             truth.add((kind, len(text), len(text) + len(item)))
-            text += item + rng.choice(["", "", ".", ","])
+            text += item
+            if kind == PHONE and rng.random() < 0.2:  # another of the same form beside it
+                truth.add((kind, len(text) + 1, len(text) + 1 + len(item)))
+                text += " " + item[:-6] + re.sub("[0-9]", lambda _: rng.choice(string.digits), item[-6:])
+            text += closed
         text += " " + _word(rng)
         for span in proposals(text):
             rows.append(features(text, span))
@@ -219,10 +291,10 @@ def _examples(rng: random.Random, sentences: int) -> tuple[np.ndarray, np.ndarra
 
 @cache
 def default_finder(precision: float = 0.98, seed: int = 3) -> Finder:
-    """Trees and thresholds learnt from made-up sentences; about a second."""
+    """Trees and thresholds learnt from made-up sentences; some seconds."""
     rng = random.Random(seed)
-    rows, labels = _examples(rng, 3000)
-    trees = boost(rows, labels)
+    rows, labels = _examples(rng, 5000)
+    trees = boost(rows, labels, depth=4)
     rows, labels = _examples(rng, 3000)
     chance = trees.chance(rows)
     thresholds = []
@@ -262,13 +334,14 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", finder
 def redacted(text: Column, finder: Finder | None = None) -> Column:
     """The text with each span replaced by its kind, such as `[EMAIL]`; null stays null.
 
-    Overlapping spans are replaced together, by the kind of the first.
+    Overlapping spans are replaced together, by the kind of the first, or of the
+    longest that starts there.
     """
     finder = finder or default_finder()
 
     def clear(value: str | None) -> str | None:
         pieces, end = [], 0
-        for start, stop, kind in sorted((a, b, k) for k, a, b, _ in finder.spans(value)):
+        for start, stop, kind in sorted(((a, b, k) for k, a, b, _ in finder.spans(value)), key=lambda s: (s[0], -s[1], s[2])):
             if start >= end:
                 pieces += [value[end:start], f"[{KINDS[kind].upper()}]"]
             end = max(end, stop)
