@@ -55,7 +55,8 @@ def mine_rules(
 
     A rule's tokens occur together in unwanted addresses as often as `min_support` (a
     share of all labelled ones) and `min_pages` ask, and `min_confidence` of the
-    addresses that have them are unwanted.  Returns tokens, confidence and
+    addresses that have them are unwanted.  For a single word of a host `min_pages`
+    is enough, so that small hosts count in large tables too.  Returns tokens, confidence and
     `listed_under`, the rarest of the tokens.  Null addresses and labels don't
     count; without labelled addresses there are no rules.
     """
@@ -71,9 +72,20 @@ def mine_rules(
         F.array_sort("antecedent").alias("tokens"), "confidence"
     )
     counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return rules.withColumn("token", F.explode("tokens")).join(counts, "token").groupBy("tokens", "confidence").agg(
+    listed = rules.withColumn("token", F.explode("tokens")).join(counts, "token").groupBy("tokens", "confidence").agg(
         F.min_by("token", F.struct("freq", "token")).alias("listed_under")
     )
+    single = (F.size("tokens") == 1) & F.col("tokens")[0].startswith("host:")
+    return listed.where(~single).unionByName(_host_words(known, min_confidence, min_pages))
+
+
+def _host_words(known: DataFrame, min_confidence: float, min_pages: int) -> DataFrame:
+    """Rules of one host word each, counted without a share of all addresses to reach."""
+    words = known.select(F.explode(tokens_of(F.col("url"))).alias("token"), "unwanted").where(F.col("token").startswith("host:"))
+    counts = words.groupBy("token").agg(F.count_if("unwanted").alias("n"), F.avg(F.col("unwanted").cast("int")).alias("confidence"))
+    return counts.where((F.col("n") >= min_pages) & (F.col("confidence") >= min_confidence)).select(
+        F.array("token").alias("tokens"), "confidence", F.col("token").alias("listed_under")
+    )
 
 
 def unwanted_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -44,3 +44,15 @@ def test_combinations_are_mined(spark):
     got = judged(spark, ["http://bets.free.example.net/", "http://free.example.net/", "http://bets.example.com/x", "y" * 50_000], rules)
     assert [r.verdict for r in got.values()].count("block") == 1
     assert got["http://bets.free.example.net/"].verdict == "block"
+
+
+def test_small_hosts_count_in_large_tables(spark):
+    """50 unwanted pages are under 0.2 % of all, 9 are too few by themselves."""
+    url = "concat('http://{}.example.com/en/', id) as url"
+    rows = spark.range(30_000).selectExpr(url.format("news"), "false as unwanted")
+    for host, pages in [("small", 50), ("tiny", 9)]:
+        rows = rows.union(spark.range(pages).selectExpr(url.format(host), "true as unwanted"))
+    rules = url_rules.mine_rules(rows)
+    assert [tuple(r) for r in rules.collect()] == [(["host:small"], 1.0, "host:small")]
+    urls = [f"http://{host}.example.com/x" for host in ("small", "tiny", "news")]
+    assert [judged(spark, urls, rules)[u].verdict for u in urls] == ["block", "allow", "allow"]
