@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm import (
-    mixing, packing, personal_data, repetition, simhash, toxicity, url_rules, vector_search, warc,
+    infilling, minhash, mixing, packing, periodic_runs, personal_data, repetition, simhash, toxicity, url_rules,
+    vector_search, warc,
 )
 from seqframe.llm.tokenizing import default_tokenizer
 from seqframe.session import read_table, scratch_dir
@@ -102,3 +103,37 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to web archives and read back: its payload's size, digest and kind of record."""
     index = warc.write(read_table(spark, tables_dir, "pages"), scratch_dir(spark, "web-archives"))
     return warc.read(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: their number, the longest one, and digests of all
+    runs and of the text without repeats."""
+    def written(run):
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = periodic_runs.collapse(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")
+    )))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", written), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged to learn filling in its middle, and the digest of the text rebuilt from it."""
+    found = infilling.rearrange(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of those that share 85 % of their three-word shingles, and whether it is the one to keep."""
+    found = minhash.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85, shingle_words=3)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
