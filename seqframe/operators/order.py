@@ -6,8 +6,8 @@ a seeded shuffle, a sample's batch.  `Window.orderBy` without a partition
 would pull every row into one task.  Instead:
 
 1. give each row a bucket that never decreases as the order key grows
-   (approximate quantiles of the key, or a caller-supplied expression such as
-   the high bits of a uniform hash);
+   (approximate quantiles of a number, boundaries sampled from strings, or a
+   caller-supplied expression such as the high bits of a uniform hash);
 2. number (or weight-sum) rows inside each bucket with a window partitioned by
    the bucket, so each window is about 1/n_buckets of the data;
 3. total each bucket, prefix-sum that small table and join it back.
@@ -19,7 +19,6 @@ shuffle join when it is not.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -36,30 +35,44 @@ def default_buckets(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
-def sortable_number(df: DataFrame, key: str) -> Column:
-    """A double that never decreases as `key` grows.
+#: Keys sampled for each bucket of strings.
+SAMPLED = 20
 
-    Numbers cast directly.  Strings (ordered by their UTF-8 bytes) use the 7
-    bytes after those that the smallest and the largest key share, and so all
-    others too, zero-padded and read as an integer; rounding that to a double
-    keeps the order non-decreasing.
+
+def string_buckets(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Add a bucket column that rises with the string `key`, in code-point order.
+
+    Boundaries are keys of a random sample of SAMPLED * n_buckets rows, so buckets
+    are about equally full however alike or unlike the strings are.  Which keys are
+    drawn changes only the buckets, never the order.  A row finds its bucket among
+    the square root of all boundaries first, then among those that follow.
     """
-    if isinstance(df.schema[key].dataType, StringType):
-        low, high = ((x or "").encode() for x in df.agg(F.min(key), F.max(key)).first())
-        shared = len(os.path.commonprefix([low, high]))
-        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), shared + 1, 7)), 14, "0")
-        return F.conv(prefix, 16, 10).cast("long").cast("double")
-    return F.col(key).cast("double")
+    sample = df.select(key).where(F.col(key).isNotNull()).orderBy(F.rand(17)).limit(SAMPLED * n_buckets)
+    drawn = sorted((r[0] for r in sample.collect()), key=lambda k: k.encode("utf-8", "surrogatepass"))
+    bounds = [drawn[i * len(drawn) // n_buckets] for i in range(1, n_buckets)] if drawn else []
+    step = max(1, round(len(bounds) ** 0.5))
+
+    def reached(some: Column) -> Column:
+        return F.size(F.filter(some, lambda b: b <= F.col(key)))
+
+    if not bounds:
+        return df.withColumn(_BUCKET, F.lit(0))
+    first = F.greatest(reached(F.lit(bounds[::step])) - 1, F.lit(0)) * step
+    return df.withColumn(_BUCKET, first).withColumn(
+        _BUCKET, F.col(_BUCKET) + reached(F.slice(F.lit(bounds), F.col(_BUCKET) + 1, F.lit(step)))
+    )
 
 
 def quantile_buckets(df: DataFrame, key: str, n_buckets: int | None = None) -> DataFrame:
     """Add a bucket column that rises with `key`, from approximate quantiles.
 
-    Only the boundaries (at most n_buckets numbers) reach the driver.
+    Only the boundaries (at most n_buckets numbers, or a sample of strings) reach the driver.
     """
     n_buckets = n_buckets or default_buckets(df)
+    if isinstance(df.schema[key].dataType, StringType):
+        return string_buckets(df, key, n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    numeric = sortable_number(df, key)
+    numeric = F.col(key).cast("double")
     bounds = df.select(numeric.alias(_KEY)).approxQuantile(_KEY, probs, 1.0 / (4 * n_buckets))
     splits = [float("-inf")] + sorted(set(bounds)) + [float("inf")]
     keyed = df.withColumn(_KEY, numeric)

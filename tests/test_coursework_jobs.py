@@ -133,10 +133,10 @@ def test_cut_off_or_damaged_tar_files_give_no_rows():
         info.size = 5
         tf.addfile(info, io.BytesIO(b"hello"))
     whole = buf.getvalue()
-    assert A.read_members("a.tgz", whole) == [("a.txt", b"hello")]
+    assert [(name, b"".join(pieces)) for name, pieces in A.open_members("a.tgz", whole)] == [("a.txt", b"hello")]
     for broken in (whole[:-8], whole[:-8] + b"\0" * 8, whole[:40]):
         with pytest.raises(Exception):
-            A.read_members("a.tgz", broken)
+            A.summarize("a.tgz", broken)
 
 
 @pytest.mark.parametrize("closed", [True, False])
