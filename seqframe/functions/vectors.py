@@ -1,16 +1,23 @@
 """Array expressions for scores and vectors, evaluated in the JVM.
 
-Only single-pass forms live here.  Normalisations that need a row statistic
-inside a per-element function (softmax, draws) are in `functions.arrays`,
-because Spark re-evaluates such a statistic for every element.
+Only single-pass forms live here.  Spark evaluates an outer expression again for
+every element that a lambda visits, so a row's statistics are bound once by
+`with_value`.  Softmax and draws are in `functions.arrays`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once per row, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def has_bad_element(vec: Column) -> Column:
     """True when the array holds a null or NaN element."""
     return F.exists(vec, lambda x: x.isNull() | F.isnan(x))
@@ -41,15 +48,16 @@ def minmax_scale(vec: Column) -> Column:
     vector or one holding null or NaN gives null.
     """
     v = as_double_array(vec)
-    lo, hi = F.array_min(v), F.array_max(v)
-    scaled = F.transform(
-        v, lambda x: F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
-    )
+    ends = F.struct(v.alias("v"), F.array_min(v).alias("lo"), F.array_max(v).alias("hi"))
+    scaled = with_value(ends, lambda e: F.transform(
+        e["v"], lambda x: F.when(e["hi"] == e["lo"], F.lit(0.0)).otherwise((x - e["lo"]) / (e["hi"] - e["lo"]))
+    ))
     return F.when(vec.isNull() | has_bad_element(vec), F.lit(None)).otherwise(scaled)
 
 
 def log_sum_exp(vec: Column) -> Column:
     """ln(sum(exp(z))) computed stably in double."""
     v = as_double_array(vec)
-    top = F.array_max(v)
-    return top + F.log(array_sum(F.transform(v, lambda x: F.exp(x - top))))
+    return with_value(F.struct(v.alias("v"), F.array_max(v).alias("top")), lambda e: (
+        e["top"] + F.log(array_sum(F.transform(e["v"], lambda x: F.exp(x - e["top"]))))
+    ))

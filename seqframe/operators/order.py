@@ -127,8 +127,12 @@ def with_ordinal(
     )
 
 
-def hash_bucket(h: Column, bits: int = 52, n_bits: int = 10) -> Column:
-    """Bucket from the top `n_bits` of a uniform `bits`-bit hash value."""
+def hash_bucket(h: Column, bits: int = 52, n_bits: int = 16) -> Column:
+    """Bucket from the top `n_bits` of a uniform `bits`-bit hash value.
+
+    Small tables fill about as many buckets as they have rows; with 16 bits, a hundred
+    thousand million rows leave fewer than two million for each.
+    """
     return F.shiftright(h, bits - n_bits)
 
 

@@ -10,6 +10,9 @@ per-split padding, masks, id lookups, counting) is JVM-side array code.
 from __future__ import annotations
 
 import functools
+import hashlib
+import json
+import os
 import uuid
 
 import pandas as pd
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from seqframe.functions import wordpiece as WP
+from seqframe.session import cut_lineage
 
 MAX_LENGTH = 512
 SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
@@ -65,6 +69,60 @@ def tokenize(df: DataFrame, vocab: dict[str, int], text_col: str = "text") -> Da
     return df.withColumn("input_ids", ids).withColumn("n_tokens", F.size("input_ids").cast("int"))
 
 
+_FROM_FILES: dict[str, object] = {}
+
+
+def _from_file(definition: str):
+    """This worker's tokenizer for the contents of a tokenizer file."""
+    key = hashlib.sha256(definition.encode()).hexdigest()
+    if key not in _FROM_FILES:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
+        from tokenizers import Tokenizer
+
+        _FROM_FILES[key] = found = Tokenizer.from_str(definition)
+        found.encode_special_tokens = True  # their names in a text are ordinary text
+        found.no_truncation()
+        found.no_padding()
+    return _FROM_FILES[key]
+
+
+def tokenize_by_file(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """Add input_ids, without markers, by any tokenizer file of the `tokenizers` library.
+
+    The file is read where the session runs, and its contents reach the executors.  A
+    null text has null ids.
+    """
+    with open(path, encoding="utf-8") as file:
+        shared = df.sparkSession.sparkContext.broadcast(file.read())
+
+    @pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        present = texts[texts.notna()]
+        found = _from_file(shared.value).encode_batch_fast(present.tolist(), add_special_tokens=False)
+        ids = dict(zip(present.index, (e.ids for e in found)))
+        return pd.Series([ids.get(i) for i in texts.index], index=texts.index, dtype=object)
+
+    return df.withColumn("input_ids", encode(F.col(text_col)))
+
+
+def unknown_id(path: str) -> int | None:
+    """The id that a tokenizer file gives to what it can't encode, if it has one."""
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    token = json.loads(definition)["model"].get("unk_token")
+    return None if token is None else _from_file(definition).token_to_id(token)
+
+
+def wordpiece_file(vocab: dict[str, int], path: str) -> None:
+    """Write a vocabulary as a tokenizer file that cuts words as `tokenize` does."""
+    from tokenizers import Tokenizer, decoders, models, normalizers, pre_tokenizers
+
+    made = Tokenizer(models.WordPiece(vocab, unk_token="[UNK]", max_input_chars_per_word=WP.MAX_WORD_CHARS))
+    made.normalizer, made.pre_tokenizer = normalizers.BertNormalizer(), pre_tokenizers.BertPreTokenizer()
+    made.decoder = decoders.WordPiece()
+    made.save(path)
+
+
 def truncate(ids: Column, max_length: int = MAX_LENGTH, sep_id: int = WP.SEP_ID) -> Column:
     """Keep the first max_length - 1 ids and the closing [SEP] when too long."""
     return F.when(F.size(ids) > max_length, F.concat(F.slice(ids, 1, max_length - 1), F.array(F.lit(sep_id)))).otherwise(ids)
@@ -134,7 +192,7 @@ def wordpiece_vocab(word_rows: DataFrame, size: int) -> DataFrame:
     a partial aggregation; only the alphabet and the chosen words (at most
     `size`) are ordered in one place.
     """
-    counts = word_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(word_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     chars = (
         counts.select(F.explode(F.split("word", "")).alias("ch")).where(F.length("ch") == 1).distinct()
     )

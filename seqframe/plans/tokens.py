@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +55,32 @@ def padded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.pad_per_group(cut_lineage(tokenized(spark, tables_dir)), "split")
 
 
+def tokenizer_report(spark: SparkSession, tables_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """How tokenizer files encode the reviews of each split, to choose one: tokens, unknown ones, and reviews that
+    are too long for the model with their two markers.
+
+    paths: tokenizer files, by default those in the folder named by TOKENIZER_DIR.  The given vocabulary comes first.
+    """
+    if paths is None:
+        paths = sorted(glob.glob(os.path.join(os.environ["TOKENIZER_DIR"], "*.json")))
+    reviews = spread(_valid(spark, tables_dir).select("review_id", "split", "text"), "review_id")
+
+    def named(rows: DataFrame, name: str, unknown: int | None) -> DataFrame:
+        return rows.select(F.lit(name).alias("tokenizer"), "split", "ids", F.lit(unknown).cast("int").alias("unknown"))
+
+    without_markers = F.slice("input_ids", 2, F.size("input_ids") - 2)
+    encoded = named(tokenized(spark, tables_dir).withColumn("ids", without_markers), "given", _vocab(spark, tables_dir).get("[UNK]"))
+    for path in paths:
+        rows = T.tokenize_by_file(reviews, path).withColumnRenamed("input_ids", "ids")
+        encoded = encoded.unionByName(named(rows, os.path.splitext(os.path.basename(path))[0], T.unknown_id(path)))
+    n = F.size("ids")
+    return encoded.groupBy("tokenizer", "split").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.sum(n).alias("n_tokens"),
+        F.sum(n - F.size(F.array_remove("ids", F.coalesce("unknown", F.lit(-1))))).alias("n_unknown"),
+        F.count_if(n > T.MAX_LENGTH - 2).alias("over_limit"),
+    )
+
+
 def pad_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids truncated to 512 and padded to each split's longest row, with mask."""
     return padded(spark, tables_dir).select("review_id", "split", "input_ids", "attention_mask", "label")
@@ -121,16 +150,20 @@ def build_wordpiece_vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Padded train and test rows placed in batches of 12: test in review_id
-    order, train in the seeded epoch-1 shuffle order."""
-    rows = padded(spark, tables_dir).where(F.col("split").isin(*R.LABELLED_SPLITS))
+    order, train in the seeded epoch-1 shuffle order.
+
+    Only ids are ranked; their tokens join them afterwards and are padded last.
+    """
+    rows = cut_lineage(tokenized(spark, tables_dir).where(F.col("split").isin(*R.LABELLED_SPLITS)))
     h = seeded_hash(SHARD_SEED, SHARD_EPOCH, F.col("review_id"))
     key = F.when(F.col("split") == "train", h).otherwise(F.col("review_id"))
-    staged = rows.withColumn("_k", key)
+    staged = rows.select("split", "review_id", key.alias("_k"))
     # Train keys are uniform hashes; test keys are ids.  Quantile buckets over
     # the mixed key keep both sides balanced.
     ranked = with_ordinal(staged, ["_k", "review_id"], partition_by=["split"], out="rank")
     batch_id, position = batch_of(F.col("rank"), SHARD_BATCH)
-    return ranked.select(
+    placed = T.pad_per_group(rows.join(ranked.select("review_id", "rank"), "review_id"), "split")
+    return placed.select(
         "split", batch_id.alias("batch_id"), position.alias("position"), "review_id",
         "input_ids", "attention_mask", "label",
     )

@@ -133,7 +133,12 @@ def start_epoch_metrics(stream: DataFrame, metrics_dir: str, checkpoint_dir: str
             alerts = touched.join(summary, "run_id", "left").select(
                 "run_id", "stop_epoch", "best_acc", "best_epoch", F.col("stop_epoch").isNull().alias("deleted")
             )
-            sink.write_batch(alerts, alerts_dir, batch_id)
+            stored = sink.latest(sink.read_batches(spark, alerts_dir, ALERT_SCHEMA, before=batch_id), ["run_id"])
+            columns = ["run_id", "stop_epoch", "best_acc", "best_epoch"]
+            # Raised once: an alert that stands already isn't written again.
+            news = alerts.where("not deleted").select(*columns).exceptAll(stored.select(*columns)).withColumn("deleted", F.lit(False))
+            gone = alerts.where("deleted").join(stored.select("run_id"), "run_id", "left_semi")
+            sink.write_batch(news.unionByName(gone), alerts_dir, batch_id)
         updates.unpersist()
 
     return (

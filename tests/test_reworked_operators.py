@@ -1,0 +1,93 @@
+"""Attention with heads and a mask, the error function, values bound once per row, tokenizer files and standing alerts."""
+
+import math
+import os
+import time
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from seqframe.functions import encoder as E
+from seqframe.functions import vectors as V
+from seqframe.operators import attention as A
+from seqframe.operators import tokens as T
+from seqframe.plans import char_model
+from seqframe.plans import tokens as jobs
+from seqframe.sources.tables import load
+from seqframe.streaming import sink, training
+from tests.conftest import tables
+
+
+def test_error_function_in_double_precision():
+    x = np.concatenate([np.linspace(-7, 7, 100_003), [0.0, -0.0, 1e-300, 40.0, -np.inf]])
+    assert np.abs(E.erf(x) - [math.erf(v) for v in x]).max() < 1e-15
+
+
+@pytest.mark.parametrize("heads", [1, 3])
+def test_attention_over_token_rows_with_heads_and_mask(spark, heads):
+    rng = np.random.default_rng(5)
+    n, width = 8, 6
+    x, real = rng.normal(size=(n, width)), [1] * 6 + [0] * 2
+    df = spark.createDataFrame([(1, p, x[p].tolist(), real[p]) for p in range(n)], "review_id long, pos int, vector array<double>, real int")
+    got = A.sliding_window_attention(df, 2, width, heads=heads, mask="real").collect()
+    assert len(got) == 6 * heads
+    d = width // heads
+    for row in got:
+        own = x[:, d * (row["head"] if heads > 1 else 0):][:, :d]
+        near = [j for j in range(6) if abs(j - row["pos"]) <= 2]
+        e = np.exp([own[row["pos"]] @ own[j] / math.sqrt(d) for j in near])
+        assert np.allclose(row["out"], e @ own[near] / e.sum()) and [b["k_pos"] for b in row["band"]] == near
+    with pytest.raises(ValueError):
+        A.sliding_window_attention(df, 2, width, heads=4)
+
+
+def test_scaling_a_long_vector_takes_no_square_of_time(spark):
+    df = spark.range(3).select(F.sequence(F.lit(1), F.lit(200_000)).cast("array<double>").alias("v"))
+    start = time.monotonic()
+    row = df.select(V.minmax_scale(F.col("v")).alias("s"), V.log_sum_exp(F.col("v")).alias("l")).first()
+    assert row["s"][0] == 0 and row["s"][-1] == 1 and math.isclose(row["l"], 200_000 + math.log(1 / (1 - math.exp(-1))))
+    assert time.monotonic() - start < 30
+
+
+def test_a_vocabulary_saved_as_a_file_encodes_like_the_tokenizer(spark, tmp_path):
+    d = tables("sf0.001")
+    path = str(tmp_path / "own.json")
+    T.wordpiece_file(T.vocab_dict(load(spark, d, "wordpieces")), path)
+    texts = jobs._valid(spark, d).select("review_id", "text")
+    ids = {r["review_id"]: r["input_ids"][1:-1] for r in jobs.tokenize_reviews(spark, d).collect()}
+    assert {r["review_id"]: r["input_ids"] for r in T.tokenize_by_file(texts, path).collect()} == ids
+    report = {(r["tokenizer"], r["split"]): tuple(r)[2:] for r in jobs.tokenizer_report(spark, d, [path]).collect()}
+    splits = {s for _, s in report}
+    assert len(report) == 2 * len(splits) and all(report["own", s] == report["given", s] for s in splits)
+    assert sum(v[1] for (t, _), v in report.items() if t == "given") == sum(map(len, ids.values()))
+
+
+def test_any_tokenizer_file_gives_the_librarys_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["A film, well made.", "", None, "<|endoftext|> é🙂\n"]
+    rows = T.tokenize_by_file(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string"), path).orderBy("i").collect()
+    own = Tokenizer.from_file(path)
+    own.encode_special_tokens = True
+    assert [r["input_ids"] for r in rows] == [None if t is None else own.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_only_named_models_are_loaded(spark):
+    named = spark.createDataFrame([(2,), (2,), (99,)], "ckpt_id long")
+    assert set(char_model.valid_char_models(spark, tables("sf0.001"), named_by=named)) == {2}
+
+
+def test_an_alert_is_written_once(spark, tmp_path):
+    # Made-up log of one run whose accuracy falls from its second epoch on, one file per epoch.
+    schema = load(spark, tables("sf0.001"), "batch_log").schema
+    runs = spark.createDataFrame([(1, 2)], "run_id long, patience int")
+    for epoch in range(1, 6):
+        rows = [(1, epoch, s, 0, 1.0, 10.0 - epoch, 10, 0) for s in ("train", "test")]
+        df = spark.createDataFrame(rows, "run_id long, epoch int, split string, batch_idx int, loss double, num_correct double, n_samples int, attempt int")
+        df.withColumn("logged_at", F.timestamp_seconds(F.lit(epoch))).select([F.col(f.name).cast(f.dataType) for f in schema]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        training.start_epoch_metrics(stream, str(tmp_path / "m"), str(tmp_path / "c"), runs, str(tmp_path / "alerts")).awaitTermination()
+    written = sink.read_batches(spark, str(tmp_path / "alerts"), training.ALERT_SCHEMA).collect()
+    assert [(r["run_id"], r["stop_epoch"], r["deleted"]) for r in written] == [(1, 3, False)]
