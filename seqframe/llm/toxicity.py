@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,14 +34,13 @@ _WORD = re.compile(r"\w+")
 class Settings:
     """Bounds of the training sample, and the model's size.
 
-    The sample holds at most `sample_rows` texts of label 0 and of label 1, and no text
-    of more than `sample_chars` characters, so that it fits the driver.  Each text is
+    The sample holds at most `sample_rows` texts of label 0 and of label 1, as counts
+    of their words, so that it fits the driver.  Each text is
     averaged with `blank_words` words that say nothing, which keeps a few odd words
     from deciding over a short text.
     """
 
     sample_rows: tuple[int, int] = (5000, 3000)
-    sample_chars: int = 20_000
     buckets: int = 1 << 17
     width: int = 4
     lengths: tuple[int, ...] = (3, 4, 5)
@@ -101,8 +101,15 @@ class Model:
 
 
 def train(texts: list[str | None], labels: list[int], settings: Settings = Settings()) -> Model:
+    """The model learnt from whole texts."""
+    return train_on_counts([Counter(words_of(text)) for text in texts], labels, settings)
+
+
+def train_on_counts(texts: list[dict[str, int]], labels: list[int], settings: Settings = Settings()) -> Model:
     """Fit n-gram vectors and softmax together by Adam on the mean log loss.
 
+    texts: how often each word occurs in a text.
+
     Both labels weigh the same, however many texts have them.  Without texts of
     both, nothing can be learnt and every score is 0.5.
     """
@@ -112,8 +119,9 @@ def train(texts: list[str | None], labels: list[int], settings: Settings = Setti
     vocabulary: dict[str, int] = {}
     rows = []
     for text in texts:
-        ids, counts = np.unique([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)], return_counts=True)
-        rows.append((ids.astype(np.int64), counts / (counts.sum() + settings.blank_words)))
+        ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in text], dtype=np.int64)
+        counts, order = np.array(list(text.values()), dtype=np.int64), np.argsort(ids)
+        rows.append((ids[order], counts[order] / (counts.sum() + settings.blank_words)))
     found, first = _grams(list(vocabulary), settings)
     target = np.array(labels, dtype=np.int64)
     weight = 0.5 * len(target) / np.bincount(target)[target]
@@ -184,10 +192,22 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
             F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"
         ).limit(settings.sample_rows[label])
         chosen = some if chosen is None else chosen.unionByName(some)
-    texts = docs.select("doc_id", "text").where(F.char_length("text") <= settings.sample_chars)
-    rows = texts.join(F.broadcast(chosen), "doc_id").collect()  # both are bounded by sample_rows
-    rows.sort(key=lambda r: (r.doc_id, r.label, r.text))
-    return train([r.text for r in rows], [r.label for r in rows], settings)
+    limit_text_batches(docs.sparkSession)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Counter(words_of(text.as_py())) for text in batch.column(2)]
+            yield pa.record_batch([
+                batch.column(0), batch.column(1), pa.array([list(c) for c in found], pa.list_(pa.string())),
+                pa.array([list(c.values()) for c in found], pa.list_(pa.int64())),
+            ], ["doc_id", "label", "words", "counts"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    rows = texts.where("text is not null").select("doc_id", F.col("label").cast("int"), "text").mapInArrow(
+        counted, "doc_id long, label int, words array<string>, counts array<long>"
+    ).collect()  # as many as sample_rows allows
+    rows.sort(key=lambda r: (r.doc_id, r.label, r.words, r.counts))
+    return train_on_counts([dict(zip(r.words, r.counts)) for r in rows], [r.label for r in rows], settings)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

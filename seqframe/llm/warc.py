@@ -32,6 +32,9 @@ from seqframe.session import cut_lineage
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+
+#: Neighbouring frames that one task reads, and about how many bytes of records a task gets.
+FRAMES_TOGETHER, TASK_BYTES = 16, 32 << 20
 #: First numbers of a frame that decompressors skip, and of the seek table's end.
 _SKIPPED, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -197,7 +200,8 @@ def write(
 def read(index: DataFrame) -> DataFrame:
     """The records that `index` names: page_id, record_type, payload_digest, payload_bytes, refers_to and payload.
 
-    Each frame is read once, by the task that has all of its records.  Payloads are
+    Tasks are given neighbouring frames, as many as their records' bytes ask for, so each
+    frame is read once and a task opens few bundles.  Payloads are
     checked against their digests; those of revisits are null.
     """
     limit_text_batches(index.sparkSession)
@@ -220,7 +224,10 @@ def read(index: DataFrame) -> DataFrame:
         ("page_id", pa.int64()), ("record_type", pa.string()), ("payload_digest", pa.string()),
         ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary()),
     ])
-    together = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
+    # The index is far smaller than what it names, so its own size says nothing about the work.
+    tasks = 1 + (index.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES
+    neighbours = F.floor(F.col("frame") / FRAMES_TOGETHER)
+    together = index.repartition(int(tasks), "bundle", neighbours).sortWithinPartitions("bundle", "frame", "start")
     return together.mapInArrow(
         run, "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
     )

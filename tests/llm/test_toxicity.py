@@ -59,6 +59,16 @@ def test_gradients_match_differences():
             p[at] += 1e-5
 
 
+def test_texts_of_any_length_are_learnt_from(spark):
+    rng = random.Random(12)
+    texts = [" ".join([t] * (1 + 25_000 // len(t))) for t, _ in labelled(rng, 120)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id long, label int")
+    docs = documents(spark, texts)
+    settings = toxicity.Settings(steps=60)
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels, settings)).collect()}
+    assert np.mean([(scores[i] >= 0.5) == (i % 4 == 0) for i in range(120)]) > 0.9
+
+
 def test_fit_and_score_odd_rows(spark):
     texts = odd_texts() + [t for t, _ in labelled(random.Random(11), 40)]
     docs = documents(spark, texts)

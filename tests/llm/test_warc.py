@@ -5,6 +5,7 @@ import glob
 import hashlib
 
 import zstandard
+from pyspark.sql import functions as F
 
 from seqframe.llm import warc
 
@@ -32,6 +33,15 @@ def test_every_payload_comes_back(spark, scratch):
         assert whole.startswith(b"WARC/1.1\r\n") and whole.endswith(b"\r\n\r\n")
 
 
+def test_reading_is_dealt_out_by_bytes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 100_000)
+    monkeypatch.setattr(warc, "FRAMES_TOGETHER", 2)
+    rows = spark.range(400).selectExpr("id page_id", "'u' url", "repeat(concat(id, 'abcdefgh'), 500) html", "'own' payload", "1 frame")
+    index = warc.write(rows.unionByName(rows.where("page_id < 3")), f"{scratch}/many", frame_bytes=20_000)
+    found = warc.read(index).groupBy(F.spark_partition_id()).agg(F.sum("payload_bytes").alias("b"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in found) == 403 and len(found) > 8 and max(r.b for r in found) < sum(r.b for r in found) / 4
+
+
 def test_short_payloads_may_be_kept(spark, scratch):
     index = warc.write(pages(spark), f"{scratch}/bundles", least_bytes=1)
     assert {r.page_id for r in warc.read(index).where("record_type = 'revisit'").collect()} == {2, 3}
