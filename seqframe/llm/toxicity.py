@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,7 +105,7 @@ def train(texts: list[str | None], labels: list[int], settings: Settings = Setti
     return train_on_counts([Counter(words_of(text)) for text in texts], labels, settings)
 
 
-def train_on_counts(texts: list[dict[str, int]], labels: list[int], settings: Settings = Settings()) -> Model:
+def train_on_counts(texts: Iterable[dict[str, int]], labels: list[int], settings: Settings = Settings()) -> Model:
     """Fit n-gram vectors and softmax together by Adam on the mean log loss.
 
     texts: how often each word occurs in a text.
@@ -197,17 +197,19 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [Counter(words_of(text.as_py())) for text in batch.column(2)]
+            words, counts = [" ".join(c) for c in found], [np.array(list(c.values()), dtype=np.int64).tobytes() for c in found]
             yield pa.record_batch([
-                batch.column(0), batch.column(1), pa.array([list(c) for c in found], pa.list_(pa.string())),
-                pa.array([list(c.values()) for c in found], pa.list_(pa.int64())),
+                batch.column(0), batch.column(1), pa.array(words, pa.string()), pa.array(counts, pa.binary())
             ], ["doc_id", "label", "words", "counts"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.where("text is not null").select("doc_id", F.col("label").cast("int"), "text").mapInArrow(
-        counted, "doc_id long, label int, words array<string>, counts array<long>"
+        counted, "doc_id long, label int, words string, counts binary"
     ).collect()  # as many as sample_rows allows
     rows.sort(key=lambda r: (r.doc_id, r.label, r.words, r.counts))
-    return train_on_counts([dict(zip(r.words, r.counts)) for r in rows], [r.label for r in rows], settings)
+    # One text's words at a time are split: as objects, those of all texts would need far more memory.
+    texts = (dict(zip(r.words.split(), np.frombuffer(r.counts, dtype=np.int64).tolist())) for r in rows)
+    return train_on_counts(texts, [r.label for r in rows], settings)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
