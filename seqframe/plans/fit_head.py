@@ -64,15 +64,15 @@ def _scorer(spark: SparkSession, weights: dict[str, np.ndarray]):
     return score
 
 
-def evaluate(features: DataFrame, weights: dict[str, np.ndarray]) -> tuple[float, float]:
-    """(mean batch loss, accuracy %) of the head over every test batch."""
+def evaluate(features: DataFrame, weights: dict[str, np.ndarray]) -> tuple[float | None, float | None]:
+    """(mean batch loss, accuracy %) of the head over every test batch; nulls without test rows."""
     score = _scorer(features.sparkSession, weights)
     test = features.where(F.col("split") == "test").select("batch_id", score("features", "label").alias("s"))
     per_batch = test.groupBy("batch_id").agg(
         F.avg("s.loss").alias("loss"), F.count(F.when(F.col("s.correct"), 1)).alias("ok"), F.count(F.lit(1)).alias("n")
     )
     row = per_batch.agg(F.avg("loss"), F.sum("ok"), F.sum("n")).first()
-    return float(row[0]), 100.0 * float(row[1]) / float(row[2])
+    return (float(row[0]), 100.0 * float(row[1]) / float(row[2])) if row[2] else (None, None)
 
 
 def fit(features: DataFrame, init: dict[str, np.ndarray], state_dir: str, epochs: int = EPOCHS,
@@ -103,8 +103,8 @@ def fit(features: DataFrame, init: dict[str, np.ndarray], state_dir: str, epochs
             correct += int((pred == y[b:b + BATCH]).sum())
             adam.step(weights, grads)
         test_loss, test_acc = evaluate(features, weights)
-        best = max((r["test_acc"] for r in history), default=None)
-        saved = best is None or test_acc > best
+        best = max((r["test_acc"] for r in history if r["test_acc"] is not None), default=None)
+        saved = best is None or (test_acc is not None and test_acc > best)
         figures = {
             "epoch": epoch, "train_loss": float(np.mean(losses)) if losses else None,
             "train_acc": 100.0 * correct / len(rows) if rows else None, "test_loss": test_loss, "test_acc": test_acc,

@@ -49,3 +49,9 @@ def test_fit_saves_best_and_resumes(spark, prepared, tmp_path):
     for a, b in zip(full, resumed):
         assert a[0] == b[0] and a[5] == b[5]
         assert all(math.isclose(u, v, rel_tol=1e-9) for u, v in zip(a[1:5], b[1:5]))
+
+
+def test_without_test_rows_figures_are_null(spark, prepared, tmp_path):
+    _, feats, init = prepared
+    rows = P.fit(feats.where("split = 'train'"), init, str(tmp_path / "c"), epochs=2, max_batches=2).collect()
+    assert [(r["test_loss"], r["test_acc"]) for r in rows] == [(None, None)] * 2 and all(r["train_loss"] > 0 for r in rows)

@@ -85,8 +85,10 @@ def test_an_alert_is_written_once(spark, tmp_path):
     runs = spark.createDataFrame([(1, 2)], "run_id long, patience int")
     for epoch in range(1, 6):
         rows = [(1, epoch, s, 0, 1.0, 10.0 - epoch, 10, 0) for s in ("train", "test")]
-        df = spark.createDataFrame(rows, "run_id long, epoch int, split string, batch_idx int, loss double, num_correct double, n_samples int, attempt int")
-        df.withColumn("logged_at", F.timestamp_seconds(F.lit(epoch))).select([F.col(f.name).cast(f.dataType) for f in schema]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        columns = ["run_id", "epoch", "split", "batch_idx", "loss", "num_correct", "n_samples", "attempt"]
+        df = spark.createDataFrame(rows, columns).withColumn("logged_at", F.timestamp_seconds(F.lit(epoch)))
+        typed = df.select([F.col(f.name).cast(f.dataType) for f in schema])
+        typed.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
         stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
         training.start_epoch_metrics(stream, str(tmp_path / "m"), str(tmp_path / "c"), runs, str(tmp_path / "alerts")).awaitTermination()
     written = sink.read_batches(spark, str(tmp_path / "alerts"), training.ALERT_SCHEMA).collect()

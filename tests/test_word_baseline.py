@@ -30,7 +30,8 @@ def test_probabilities_at_the_minimum(spark, tmp_path):
     assert np.allclose([r.prob for r in got], want, rtol=1e-4) and [r.label for r in got] == [r[1] for r in rows[120:]]
     report = spark.read.parquet(f"{tmp_path}/test_report").first()
     chance = np.where(y[120:159] == 1, want[:39], 1 - want[:39])
-    assert report.n_rows == 39 and np.isclose(report.accuracy, 100 * (chance > 0.5).mean()) and np.isclose(report.loss, -np.log(chance).mean(), rtol=1e-4)
+    assert report.n_rows == 39 and np.isclose(report.accuracy, 100 * (chance > 0.5).mean())
+    assert np.isclose(report.loss, -np.log(chance).mean(), rtol=1e-4)
 
 
 def test_one_label_alone_gives_no_rows(spark, tmp_path):
