@@ -40,8 +40,16 @@ ANSWER_BLOCK = (
     r'((?:(?!""")[^\n]*\n)++)'
     r'(""")'
 )
-# Written answers are replaced by a short prompt to write one.
-ANSWER_REPLACEMENT = "$1$2$3$2$2Write your answer here.$2$6"
+# The text that students find in place of a written answer.
+ANSWER_PROMPT = r"""
+Write your answer using **markdown** and $\LaTeX$:
+```python
+# A code block
+a = 2
+```
+An equation: $e^{i\pi} -1 = 0$
+"""
+ANSWER_REPLACEMENT = "$1$2$3$2$2" + ANSWER_PROMPT.replace("\\", r"\\").replace("$", r"\$") + "$2$6"
 
 
 def is_python_path(path: Column) -> Column:

@@ -1,6 +1,8 @@
 """Coursework jobs against Python's re and the standard archive readers."""
 
 import io
+import json
+import os
 import re
 import tarfile
 import zipfile
@@ -89,18 +91,46 @@ def test_archive_members_and_text_corpus(spark, scale):
             assert docs[(r["archive_id"], r["member"])]["n_chars"] == len(text)
 
 
-def test_bundles_repackage_cleared_files(spark):
-    d = tables("sf0.01")
-    bundles = P.redact_submissions(spark, d).collect()
-    assert bundles
-    for b in bundles:
-        with zipfile.ZipFile(io.BytesIO(bytes(b["bundle"]))) as zf:
-            names = zf.namelist()
-            assert len(names) == b["n_files"]
-            for n in names:
-                if n.lower().endswith(".py"):
-                    for m in CODE.finditer(zf.read(n).decode("utf-8", errors="replace")):
-                        assert m[4] == m[1] + "raise NotImplementedError()" + m[3]
+PROMPT = (
+    "\nWrite your answer using **markdown** and $\\LaTeX$:\n```python\n# A code block\na = 2\n```\n"
+    "An equation: $e^{i\\pi} -1 = 0$\n"
+)
+
+
+def _cleared(content):
+    """A Python file as it is handed out, and its two counts, by Python's re."""
+    try:
+        text = content.decode("utf-8")
+    except UnicodeDecodeError:
+        return content, 0, 0
+    text, n_code = CODE.subn(lambda m: m[1] + m[2] + m[3] + m[1] + "raise NotImplementedError()" + m[3] + m[5], text)
+    line = lambda m: m[2] or ""
+    text, n_answer = ANSWER.subn(lambda m: m[1] + line(m) + m[3] + 2 * line(m) + PROMPT + line(m) + m[6], text)
+    return text.encode(), n_code, n_answer
+
+
+def _handed_out(member):
+    parts = member.split("/")
+    left_out = {"data", "results", "checkpoints", "__pycache__"}
+    return not any(p in left_out or (p[:1] == "." and p not in (".", ".gitkeep")) for p in parts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bundles_of_archives_and_folders(spark, scale):
+    d = tables(scale)
+    want = {}
+    for a in load(spark, d, "archives").collect():
+        try:
+            found = _stdlib_members(a["name"], bytes(a["payload"]))
+        except Exception:
+            continue
+        want |= {(f"archive/{a['archive_id']}", m): c for m, c in found.items() if m[:1] != "/" and ".." not in m.split("/")}
+    for f in sorted(load(spark, d, "source_files").collect(), key=lambda f: (f["modified_at"], f["file_id"])):
+        want[f"folder/{f['path'].split('/')[0]}", f["path"]] = f["content"].encode()
+    want = {k: _cleared(c) if k[1].lower().endswith(".py") else (c, 0, 0) for k, c in want.items() if _handed_out(k[1])}
+    rows = P.redact_submissions(spark, d).collect()
+    assert len(rows) == len(want) and any(r["n_answer_blocks"] for r in rows)
+    assert {(r["bundle"], r["member"]): (bytes(r["content"]), r["n_code_blocks"], r["n_answer_blocks"]) for r in rows} == want
 
 
 def _zip(files):
@@ -111,19 +141,45 @@ def _zip(files):
     return buf.getvalue()
 
 
-def test_bundles_keep_large_members_and_leave_out_what_cannot_be_cleared(spark):
-    """Files invented for this test; the Latin-1 one holds a solution that must not be handed out."""
+def test_bundles_written_as_zip_files(spark, tmp_path):
+    """Files invented for this test."""
     large = bytes(range(256)) * (17 * 4096)
     solution = "    # ==== YOUR CODE: ====\n    secret = 'é'\n    # ====\n"
-    payload = _zip({"data.bin": large, "old.py": solution.encode("latin-1"), "new.py": solution.encode()})
-    rows = spark.createDataFrame([(1, "a.zip", bytearray(payload))], "archive_id long, name string, payload binary")
-    bundle = P.distribution_bundles(A.members(A.unpack(rows, max_content=None))).first()
-    assert list(bundle["left_out"]) == ["old.py"] and bundle["n_files"] == 2 and bundle["n_code_blocks"] == 1
-    with zipfile.ZipFile(io.BytesIO(bytes(bundle["bundle"]))) as zf:
-        assert zf.read("data.bin") == large
-        assert b"secret" not in zf.read("new.py") and "old.py" not in zf.namelist()
-    listed = {r["member"]: r for r in A.members(A.unpack(rows)).collect()}
-    assert listed["data.bin"]["content"] is None and listed["data.bin"]["n_bytes"] == len(large)
+    cell = {"cell_type": "code", "source": ["1"]}
+    run = json.dumps({"cells": [cell | {"outputs": [{"text": "1"}], "execution_count": 3}, 7], "nbformat": 4}).encode()
+    payload = _zip({
+        "data.bin": large, "old.py": solution.encode("latin-1"), "new.PY": solution.encode(), "run.ipynb": run, "bad.ipynb": b"{",
+        "a/data/x.txt": b"x", ".git/x": b"x", "b/.gitkeep": b"", "./c.txt": b"c", "../up.txt": b"up",
+    })
+    twice = io.BytesIO()
+    with tarfile.open(fileobj=twice, mode="w:gz") as tf:
+        for content in (b"first", b"second"):
+            info = tarfile.TarInfo("t.txt")
+            info.size = len(content)
+            tf.addfile(info, io.BytesIO(content))
+    archives = spark.createDataFrame(
+        [(1, "a.zip", bytearray(payload)), (2, "b.tgz", bytearray(twice.getvalue())), (3, "c.zip", bytearray(b"PK"))],
+        "archive_id long, name string, payload binary",
+    )
+    files = spark.createDataFrame(
+        [(1, "hw/a.md", "old", 1), (3, "hw/a.md", "newest", 2), (2, "hw/a.md", "new", 2), (4, "alone.md", None, 1)],
+        "file_id long, path string, content string, modified_at long",
+    )
+    bundles = P.distribution_bundles(P.bundle_members(archives, files))
+    for _ in range(2):  # writing again replaces the files
+        report = {r["bundle"]: r for r in P.write_bundles(bundles, str(tmp_path / "out")).collect()}
+    assert set(report) == {"archive/1", "archive/2", "folder/hw", "folder/alone.md"}
+    found = {}
+    for bundle, row in report.items():
+        with zipfile.ZipFile(row["path"]) as zf:
+            found[bundle] = {n: zf.read(n) for n in zf.namelist()}
+        assert row["n_files"] == len(found[bundle]) and row["n_bytes"] == sum(map(len, found[bundle].values()))
+    assert found["archive/2"] == {"t.txt": b"second"} and found["folder/hw"] == {"hw/a.md": b"newest"}
+    first = found["archive/1"]
+    assert set(first) == {"data.bin", "old.py", "new.PY", "run.ipynb", "bad.ipynb", "b/.gitkeep", "./c.txt"}
+    assert first["data.bin"] == large and first["old.py"] == solution.encode("latin-1") and b"secret" not in first["new.PY"]
+    assert json.loads(first["run.ipynb"]) == {"cells": [cell | {"outputs": [], "execution_count": None}, 7], "nbformat": 4}
+    assert sum(len(n) for _, _, n in os.walk(tmp_path / "out")) == 4
 
 
 def test_cut_off_or_damaged_tar_files_give_no_rows():
