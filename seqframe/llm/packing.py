@@ -30,6 +30,9 @@ from seqframe.llm.tokenizing import encoder, read_definition
 
 GROUP_TOKENS = 1 << 20
 
+#: Documents under this part of a window are dealt several at a time.
+SHORT = 64
+
 #: A part of a document: its id, the document's ids before the part, the part's
 #: ids as little-endian unsigned 32-bit numbers, and the document's length.
 Piece = tuple[int, int, bytes, int]
@@ -66,17 +69,31 @@ def difference(lengths: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarra
     return np.array([place[i][0] for i in range(len(lengths))], dtype=np.int64), sums[-1]
 
 
+def chained(lengths: list[int], least: int) -> list[int]:
+    """Number of the item that each piece belongs to: pieces under `least` tokens join those before them
+    until the item has `least`.  However short the pieces are, their tokens bound the number of items."""
+    items, number, held = [], -1, least
+    for length in lengths:
+        if held >= least or length >= least:
+            number, held = number + 1, 0
+        held += length
+        items.append(number)
+    return items
+
+
 def deal(pieces: list[Piece], capacity: int) -> tuple[list[list[Piece]], list[Piece]]:
     """Sequences of at most `capacity` tokens, and what exceeded it.
 
     The pieces hold `capacity` tokens or more together, and none holds more alone.
     """
-    lengths = np.array([len(p[2]) // 4 for p in pieces], dtype=np.int64)
-    window, _ = difference(lengths, int(lengths.sum()) // capacity)
+    lengths = [len(p[2]) // 4 for p in pieces]
+    item = np.array(chained(lengths, capacity // SHORT), dtype=np.int64)
+    window, _ = difference(np.bincount(item, lengths).astype(np.int64), sum(lengths) // capacity)
+    window = window[item]
     sequences: list[list[Piece]] = [[] for _ in range(int(window.max()) + 1)]
     room = [capacity] * len(sequences)
     rest = []
-    for piece, length, at in zip(pieces, lengths.tolist(), window.tolist()):
+    for piece, length, at in zip(pieces, lengths, window.tolist()):
         own, over = cut(piece, min(length, room[at]))
         room[at] -= min(length, room[at])
         sequences[at] += own

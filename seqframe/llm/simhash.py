@@ -8,7 +8,8 @@ are dropped, and the rest are checked bit by bit.
 
 Lists for single bytes would each hold a 256th of the corpus.  The lists here
 are for four places at a time.  Fourteen sets of four places are enough: every
-choice of three places to differ leaves one of the sets untouched.
+choice of three places to differ leaves one of the sets untouched.  Long lists
+are split once more, by each further place that a pair may share.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from seqframe.session import cut_lineage
 MAX_BITS = 3
 PLACES = 8
 
+#: Lists with more fingerprints are split further.
+LONG_LIST = 1024
+
 #: Shingles hashed and counted at once; bounds the memory for long texts.
 _CHUNK = 1 << 16
 
@@ -103,42 +107,63 @@ def linked(index: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     least_places = PLACES - max_bits
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        held: list[list[np.ndarray]] = []  # ends with the last list, which may go on in the next batch
         for batch in batches:
+            if not batch.num_rows:
+                continue
             rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if rest is not None:
-                rows = [np.concatenate(x) for x in zip(rest, rows)]
-            if not len(rows[0]):
+            cut = int(np.argmax((rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])))
+            if held and not cut and (rows[0][0], rows[1][0]) == (held[0][0][0], held[0][1][0]):
+                held.append(rows)
                 continue
-            # The last list may go on in the next batch.
-            open_list = (rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])
-            cut = int(np.argmax(open_list))
-            rest = [c[cut:] for c in rows]
-            yield _links([c[:cut] for c in rows], max_bits, least_places)
-        if rest is not None:
-            yield _links(rest, max_bits, least_places)
+            held.append([c[:cut] for c in rows])
+            yield _links([np.concatenate(x) for x in zip(*held)], max_bits, least_places)
+            held = [[c[cut:] for c in rows]]
+        if held:
+            yield _links([np.concatenate(x) for x in zip(*held)], max_bits, least_places)
 
     together = postings.repartition("places", "shared").sortWithinPartitions("places", "shared")
     return together.mapInArrow(compare, "a long, b long")
 
 
 def _links(rows: list[np.ndarray], max_bits: int, least_places: int) -> pa.RecordBatch:
-    """Links between the rows of each list, rows of a list being adjacent."""
+    """Links between the rows of each list, rows of a list being adjacent.
+
+    Pairs agree in a fifth place too, so a long list is split by each of its four other places.
+    """
     places, shared, bits, node = rows
     bits = bits.view(np.uint64)
     root = np.arange(len(bits))
-    at, step = root, 0
+    starts = np.ones(len(bits), dtype=bool)
+    starts[1:] = (places[1:] != places[:-1]) | (shared[1:] != shared[:-1])
+    number = np.cumsum(starts) - 1
+    long = np.bincount(number)[number] > LONG_LIST if len(number) else starts
+    _compare(root, bits, np.flatnonzero(~long), number, max_bits, least_places)
+    masks = np.array(place_sets(), dtype=np.uint64)
+    for place in range(PLACES if long.any() else 0):
+        byte = np.uint64(0xFF << (8 * place))
+        at = np.flatnonzero(long & (masks[places] & byte == 0))
+        lists = number * 256 + ((bits & byte) >> np.uint64(8 * place)).astype(np.int64)
+        _compare(root, bits, at[np.argsort(lists[at], kind="stable")], lists, max_bits, least_places)
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    return pa.record_batch([pa.array(node[moved]), pa.array(node[root[moved]])], ["a", "b"])
+
+
+def _compare(
+    root: np.ndarray, bits: np.ndarray, order: np.ndarray, lists: np.ndarray, max_bits: int, least_places: int
+) -> None:
+    """Join near fingerprints of one list in `root`.  `order` has the rows to compare, list by list."""
+    bits, lists = bits[order], lists[order]
+    at, step = np.arange(len(order)), 0
     while len(at):
         step += 1
-        at = at[at + step < len(bits)]
-        at = at[(places[at] == places[at + step]) & (shared[at] == shared[at + step])]
+        at = at[at + step < len(order)]
+        at = at[lists[at] == lists[at + step]]
         differ = bits[at] ^ bits[at + step]
         tally = (differ.view(np.uint8).reshape(-1, PLACES) == 0).sum(1)
         a, differ = at[tally >= least_places], differ[tally >= least_places]
         a = a[np.bitwise_count(differ) <= max_bits]
-        _merge(root, a, a + step)
-    moved = np.flatnonzero(root != np.arange(len(root)))
-    return pa.record_batch([pa.array(node[moved]), pa.array(node[root[moved]])], ["a", "b"])
+        _merge(root, order[a], order[a + step])
 
 
 def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqframe.session import cut_lineage
+
 _UNWANTED = "!unwanted"
 
 
@@ -53,6 +55,8 @@ def mine_rules(
 ) -> DataFrame:
     """Rules from labelled addresses (url, unwanted: boolean).
 
+    Tokens that stand in the same labelled addresses are one item, written `host:a|path:b`:
+    any of them counts for all.  So words that always come together don't multiply the combinations.
     A rule's tokens occur together in unwanted addresses as often as `min_support` (a
     share of all labelled ones) and `min_pages` ask, and `min_confidence` of the
     addresses that have them are unwanted.  For a single word of a host `min_pages`
@@ -60,14 +64,13 @@ def mine_rules(
     `listed_under`, the rarest of the tokens.  Null addresses and labels don't
     count; without labelled addresses there are no rules.
     """
-    known = labelled.where("url is not null and unwanted is not null")
-    items = known.select(
-        F.concat(tokens_of(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED))).otherwise(F.array())).alias("items")
-    )
+    known = labelled.where("url is not null and unwanted is not null").select("url", "unwanted")
     n = known.count()
     if not n or n < min_pages:
         return known.sparkSession.createDataFrame([], "tokens array<string>, confidence double, listed_under string")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_pages / n), minConfidence=min_confidence).fit(items)
+    support = max(min_support, min_pages / n)
+    items = cut_lineage(_items(known, support * n * (1 - 1e-9)))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED))).select(
         F.array_sort("antecedent").alias("tokens"), "confidence"
     )
@@ -75,10 +78,24 @@ def mine_rules(
     listed = rules.withColumn("token", F.explode("tokens")).join(counts, "token").groupBy("tokens", "confidence").agg(
         F.min_by("token", F.struct("freq", "token")).alias("listed_under")
     )
-    single = (F.size("tokens") == 1) & F.col("tokens")[0].startswith("host:")
+    single = (F.size("tokens") == 1) & F.col("tokens")[0].rlike(r"^host:[^|]*$")
     return listed.where(~single).unionByName(_host_words(known, min_confidence, min_pages))
 
 
+def _items(known: DataFrame, least: float) -> DataFrame:
+    """The items of every labelled address that stand in at least `least` of them; one more marks the unwanted ones."""
+    words = known.select("url", F.explode(tokens_of(F.col("url"))).alias("token"))
+    # Tokens with equal sums of address hashes stand in the same addresses.
+    places = words.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("url").cast("decimal(20,0)")).alias("where"))
+    together = places.where(F.col("n") >= least).groupBy("n", "where").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    # An address has an item if it has the first of its tokens.
+    item = together.select(F.col("tokens")[0].alias("token"), F.array_join("tokens", "|").alias("item"))
+    found = words.join(item, "token").groupBy("url").agg(F.collect_set("item").alias("items"))
+    mark = F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED)))
+    none = F.array().cast("array<string>")
+    return known.join(found, "url", "left").select(F.concat(F.coalesce("items", none), F.coalesce(mark, none)).alias("items"))
+
+
 def _host_words(known: DataFrame, min_confidence: float, min_pages: int) -> DataFrame:
     """Rules of one host word each, counted without a share of all addresses to reach."""
     words = known.select(F.explode(tokens_of(F.col("url"))).alias("token"), "unwanted").where(F.col("token").startswith("host:"))
@@ -91,7 +108,8 @@ def _host_words(known: DataFrame, min_confidence: float, min_pages: int) -> Data
 def unwanted_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct `url`s that fit a rule, with the highest confidence of those that they fit."""
     words = urls.select("url", tokens_of(F.col("url")).alias("own")).withColumn("token", F.explode("own"))
-    fits = words.join(rules, F.col("token") == F.col("listed_under")).where(F.size(F.array_except("tokens", "own")) == 0)
+    listed = rules.withColumn("token", F.explode(F.split("listed_under", r"\|")))
+    fits = words.join(listed, "token").where(F.forall("tokens", lambda t: F.arrays_overlap(F.split(t, r"\|"), "own")))
     return fits.groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 

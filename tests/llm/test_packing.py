@@ -1,6 +1,7 @@
 """Packing: an exact round trip of every token."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,18 @@ def test_differencing_balances():
     assert sums.max() - sums.min() < 0.02 * sums.mean()
 
 
+def test_very_many_short_documents_take_little_memory():
+    """A million one-token documents, as empty texts are."""
+    tracemalloc.start()
+    seen = padding = 0
+    for sequence in packing.sequences(((i, b"\2\0\0\0") for i in range(1_000_000)), 4096, packing.GROUP_TOKENS):
+        seen += len(sequence)
+        padding += (4096 - len(sequence)) if len(sequence) & (len(sequence) - 1) else 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == 1_000_000 and padding < 10_000 and peak < 500 << 20
+
+
 def test_no_documents(spark):
     assert packing.pack(documents(spark, ["x"]).limit(0), default_tokenizer(), 2).count() == 0
 

@@ -67,6 +67,21 @@ def test_links_lose_no_pair_and_grow_with_members_only(spark):
     assert [groups.get(i, i) for i in range(len(prints))] == plain_components(prints)
 
 
+def test_long_lists_lose_no_pair(spark):
+    """More fingerprints share four bytes than a list compares at once; half of them lie near each other."""
+    rng = random.Random(3)
+    prints = {0xA1B2C3D4 << 32 | rng.getrandbits(32) for _ in range(simhash.LONG_LIST)}
+    for p in sorted(prints)[:500]:
+        for bit in rng.sample(range(64), rng.randint(1, 3)):
+            p ^= 1 << bit
+        prints.add(p)
+    prints = sorted(prints)
+    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
+    links = simhash.linked(spark.createDataFrame(rows, "node long, bits long"))
+    groups = {r.node: r.component for r in simhash.connected_components(links).collect()}
+    assert [groups.get(i, i) for i in range(len(prints))] == plain_components(prints)
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 

@@ -56,3 +56,13 @@ def test_small_hosts_count_in_large_tables(spark):
     assert [tuple(r) for r in rules.collect()] == [(["host:small"], 1.0, "host:small")]
     urls = [f"http://{host}.example.com/x" for host in ("small", "tiny", "news")]
     assert [judged(spark, urls, rules)[u].verdict for u in urls] == ["block", "allow", "allow"]
+
+
+def test_words_that_always_come_together_are_mined_once(spark):
+    """Thirty common words would make a billion combinations; each of them alone still counts."""
+    path = "/".join(f"w{chr(97 + i // 10)}{chr(97 + i % 10)}" for i in range(30))
+    rows = [(f"http://x.net/{path}/{i}", True) for i in range(40)] + [(f"http://x.net/good/{i}", False) for i in range(40)]
+    rules = url_rules.mine_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
+    urls = ["http://y.net/wac", "http://y.net/wcj/other", "http://x.net/good", "http://y.net/w"]
+    got = judged(spark, urls, rules)
+    assert [got[u].verdict for u in urls] == ["block", "block", "allow", "allow"]
