@@ -101,7 +101,7 @@ def proposals(text: str) -> list[Span]:
     found = set()
     for m in _AT.finditer(text):
         start = m.start()
-        while start > 0 and m.start() - start < 64 and (text[start - 1].isalnum() or text[start - 1] in _LOCAL):
+        while start > 0 and (text[start - 1].isalnum() or text[start - 1] in _LOCAL):
             start -= 1
         if start < m.start() and (site := _SITE.match(text, m.end())):
             found.add((EMAIL, start, site.end()))

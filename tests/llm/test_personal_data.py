@@ -41,6 +41,7 @@ def test_other_forms_are_found_and_look_alikes_left():
     spans = pd.default_finder().spans
     found = {
         "write to ann (at) post dot org today": ["ann (at) post dot org"],
+        f"write to {'ann.b' * 40} (at) post.org today": [f"{'ann.b' * 40} (at) post.org"],
         "call (206) 555-0133 or 206-555-0199 now": ["(206) 555-0133", "206-555-0199"],
         "reach +1 (269) 555-3296 4111111111111111 there": ["4111111111111111", "+1 (269) 555-3296"],
         "On 2024-05-12 at 10:30, version 3.11.4 and pages 120-134": [],
