@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seqframe import files
 from seqframe.sources.schemas import REVIEWS
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS.fields]
 LABELLED_SPLITS = ("train", "test")
 
+#: Length of the stored text; -1 for none.
+_N_CHARS = "n_chars"
+
 # Any character that is not whitespace (Unicode White_Space or U+001C..U+001F).
 _NON_SPACE = r"(?U)[^\s\x{1C}-\x{1F}]"
 
@@ -78,17 +82,30 @@ def quarantined_reviews(raw: DataFrame) -> DataFrame:
 def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Merge a batch of raw rows into the review table at `table_dir`.
 
-    The table is a set of batch folders partitioned by split; writing a
-    batch again replaces only that batch, so a replayed batch never doubles
-    rows.  `read_table` resolves each review_id to its winning row, so the
-    merge is an upsert by review_id.
+    Only the winning row of each review_id is stored, and only if no earlier
+    batch holds it or a later one already; repeats add nothing.  Ids, times and
+    lengths decide that, so stored texts aren't read.  The table is a set of
+    batch folders partitioned by split; a batch that is written again replaces
+    its own folder and looks at earlier ones alone, so it never doubles rows.
     """
-    out = os.path.join(table_dir, f"batch={int(batch_id):012d}")
-    rows.select(*REVIEW_COLUMNS).write.mode("overwrite").partitionBy("split").parquet(out)
+    spark, name = rows.sparkSession, f"{int(batch_id):012d}"
+    new = latest_per_review(rows).withColumn(_N_CHARS, F.coalesce(F.length("text"), F.lit(-1)))
+    if any("batch=" <= folder < f"batch={name}" for folder in files.names(spark, table_dir)):
+        age = F.struct("loaded_at", _N_CHARS)
+        schema = f"review_id long, loaded_at timestamp, {_N_CHARS} int, batch string"
+        stored = spark.read.schema(schema).parquet(table_dir).where(F.col("batch") < name).select(
+            F.col("review_id").alias("stored_id"), age.alias("stored_age")
+        )
+        known = (F.col("review_id") == F.col("stored_id")) & (F.col("stored_age") >= age)
+        new = new.join(stored, known, "left_anti")
+    new.write.mode("overwrite").partitionBy("split").parquet(os.path.join(table_dir, f"batch={name}"))
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged review table: one valid row per review_id."""
+    """The merged review table: one valid row per review_id.
+
+    A review that arrived again with changes has a row for each version, of which the latest counts.
+    """
     schema = StructType(REVIEWS.fields + [StructField("batch", StringType())])
     stored = spark.read.schema(schema).parquet(table_dir)
     return valid_reviews(stored.select(*REVIEW_COLUMNS))

@@ -91,3 +91,28 @@ def test_outputs_in_a_folder_given_as_uri(spark, tmp_path):
     assert pending(prompts, done).count() == 2
     write_generations(spark.createDataFrame([(1, 1, "t", 1)], GENERATE_SCHEMA), done)
     assert [r["prompt_id"] for r in pending(prompts, done).collect()] == [2]
+
+
+def test_review_batches_merge_by_id(spark, tmp_path):
+    """Reviews made up for this test."""
+    def batch(*rows):
+        return spark.createDataFrame(
+            [(i, 7, "train", text, label, None, hour, hour) for i, text, label, hour in rows],
+            "review_id long, film_id long, split string, text string, label int, rating int, submitted_at long, loaded_at long",
+        ).withColumns({c: F.timestamp_seconds(F.col(c) * 3600) for c in ("submitted_at", "loaded_at")})
+
+    out = str(tmp_path / "reviews")
+    batches = [
+        batch((1, "good", 1, 1), (2, "bad", 0, 1), (1, "good", 1, 1), (5, "soon gone", 1, 1)),
+        batch((1, "good", 1, 1), (2, "bad, edited", 0, 2), (3, None, 1, 2), (5, " ", 1, 2)),
+        batch((2, "bad", 0, 1), (3, "now there", 1, 3), (4, "late", 0, 0), (1, "good!", 1, 1)),
+    ]
+    stored = []
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # a batch that is run again changes nothing
+            R.write_batch(rows, out, i)
+        stored.append(spark.read.parquet(out).count())
+    assert stored == [3, 6, 9]
+    merged = {r["review_id"]: r["text"] for r in R.read_table(spark, out).collect()}
+    assert merged == {1: "good!", 2: "bad, edited", 3: "now there", 4: "late"}
+    assert R.read_table(spark, out).count() == len(merged)
