@@ -93,3 +93,16 @@ def test_an_alert_is_written_once(spark, tmp_path):
         training.start_epoch_metrics(stream, str(tmp_path / "m"), str(tmp_path / "c"), runs, str(tmp_path / "alerts")).awaitTermination()
     written = sink.read_batches(spark, str(tmp_path / "alerts"), training.ALERT_SCHEMA).collect()
     assert [(r["run_id"], r["stop_epoch"], r["deleted"]) for r in written] == [(1, 3, False)]
+
+
+def test_equal_token_vectors_stand_together(spark):
+    rows = spark.createDataFrame([(i, [1, 2 + i % 2, 9]) for i in range(40)] + [(40, []), (41, None)], "review_id long, input_ids array<int>")
+    emb = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [3.0, 3.0])], "token_id int, emb array<double>")
+    embedded = A.embed_tokens(rows.repartition(5), emb, 2)
+    found = embedded.withColumn("part", F.spark_partition_id()).collect()  # token 9 has no vector
+    assert sorted((r.review_id, r.pos, r.token_id) for r in found) == sorted(x for i in range(40) for x in ((i, 0, 1), (i, 1, 2 + i % 2)))
+    for r in found:
+        want = np.array({1: [1.0, 0.0], 2: [0.0, 2.0], 3: [3.0, 3.0]}[r.token_id]) + [math.sin(r.pos), math.cos(r.pos)]
+        assert np.allclose(r.vector, want, atol=1e-15)
+    order = [(r.part, r.token_id, r.pos) for r in found]
+    assert order == sorted(order) and len(set(order)) == 3
