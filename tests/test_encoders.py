@@ -38,6 +38,29 @@ def test_pieces():
     assert np.allclose(E.gelu(np.array([1.0, -1.0])), [0.841345, -0.158655], atol=1e-6)
 
 
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize("half_window", [None, 3])
+def test_blocks_give_the_same_values_as_all_scores_at_once(half_window, large):
+    qkv = np.random.default_rng(2).normal(size=(80, 12)) * (40 if large else 1)
+    want, _ = E.attention(qkv, 2, half_window, first=70)
+    assert np.allclose(E.attended(qkv, 2, half_window, 70), want, rtol=1e-10)
+
+
+def test_only_positions_in_sight_are_encoded():
+    rng = np.random.default_rng(3)
+    w = {"emb.w": rng.normal(size=(9, 4))}
+    for k in range(2):
+        sizes = {"qkv": (12, 4), "out": (4, 4), "fc1": (6, 4), "fc2": (4, 6)}
+        w |= {f"l{k}.{name}.w": rng.normal(size=s) for name, s in sizes.items()}
+        w |= {f"l{k}.{name}.b": rng.normal(size=s[0]) for name, s in sizes.items()}
+        w |= {f"l{k}.norm{i}.{part}": rng.normal(size=4) for i in (1, 2) for part in "wb"}
+    ids = rng.integers(0, 9, 30)
+    far = ids.copy()
+    far[5:] = 99  # beyond two layers' windows, so never looked up
+    (a, wa), (b, wb) = (E.encode_start(x, w, 2, 2) for x in (ids, far))
+    assert np.array_equal(a, b) and np.array_equal(wa, wb) and wa.shape == (2, 30) and not wa[:, 3:].any()
+
+
 def test_saved_tensors_give_the_delivered_classifier(spark):
     """The pretrained classifier's tensors, run by this encoder, give the logits of its ONNX file."""
     d = tables("sf0.001")
