@@ -29,12 +29,14 @@ def score_with_model(make_predict_fn: Callable, ids: Column, mask: Column, width
 
 
 def score_padded(rows: DataFrame, make_predict_fn: Callable, by: str = "split", ids: str = "input_ids",
-                 mask: str = "attention_mask", out: str = "logits") -> DataFrame:
+                 mask: str = "attention_mask", out: str = "logits", batch_size: int = 32) -> DataFrame:
     """Score rows padded per `by` group: one fixed-shape inference per group
     width (the group count is small, e.g. the splits)."""
     widths = rows.groupBy(by).agg(F.max(F.size(ids)).alias("w")).collect()
     parts = [
-        rows.where(F.col(by) == r[by]).withColumn(out, score_with_model(make_predict_fn, F.col(ids), F.col(mask), int(r["w"])))
+        rows.where(F.col(by) == r[by]).withColumn(
+            out, score_with_model(make_predict_fn, F.col(ids), F.col(mask), int(r["w"]), batch_size)
+        )
         for r in widths
     ]
     if not parts:
@@ -45,9 +47,17 @@ def score_padded(rows: DataFrame, make_predict_fn: Callable, by: str = "split",
     return result
 
 
+#: Rows that an ONNX model scores in one call.
+ONNX_ROWS = 8
+
+
 def onnx_classifier(model: bytes) -> Callable:
     """A predict-function factory for a classifier in ONNX format whose inputs
-    are `input_ids` and `attention_mask` and whose output is `logits`."""
+    are `input_ids` and `attention_mask` and whose output is `logits`.
+
+    If the model takes rows of any length, those of like length are scored together,
+    without the padding that follows the longest.  Large batches leave the least padding.
+    """
 
     def make_predict_fn():
         import onnxruntime
@@ -56,9 +66,18 @@ def onnx_classifier(model: bytes) -> Callable:
         options.intra_op_num_threads = options.inter_op_num_threads = 1  # tasks already use every core
         session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
 
+        cuttable = all(not isinstance(i.shape[1], int) for i in session.get_inputs())
+
         def predict(ids: np.ndarray, masks: np.ndarray) -> np.ndarray:
-            inputs = {"input_ids": ids.astype(np.int64), "attention_mask": masks.astype(np.int64)}
-            return session.run(["logits"], inputs)[0].astype(np.float64)
+            width = masks.shape[1]
+            lengths = np.where(masks.any(axis=1), width - (masks[:, ::-1] != 0).argmax(axis=1), 1) if cuttable else np.full(len(masks), width)
+            order, parts = np.argsort(lengths, kind="stable"), []
+            for start in range(0, len(order), ONNX_ROWS):
+                rows = order[start: start + ONNX_ROWS]
+                end = lengths[rows[-1]]
+                inputs = {"input_ids": ids[rows, :end].astype(np.int64), "attention_mask": masks[rows, :end].astype(np.int64)}
+                parts.append(session.run(["logits"], inputs)[0])
+            return np.concatenate(parts)[np.argsort(order)].astype(np.float64)
 
         return predict
 
