@@ -5,6 +5,7 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from seqframe.functions import encoder as E
 from seqframe.functions import vectors as V
 from seqframe.operators import attention as A
 from seqframe.operators import tokens as T
+from seqframe.operators.partitioning import BATCH_BYTES, spread
 from seqframe.plans import char_model
 from seqframe.plans import tokens as jobs
 from seqframe.sources.tables import load
@@ -106,3 +108,14 @@ def test_equal_token_vectors_stand_together(spark):
         assert np.allclose(r.vector, want, atol=1e-15)
     order = [(r.part, r.token_id, r.pos) for r in found]
     assert order == sorted(order) and len(set(order)) == 3
+
+
+def test_batches_for_python_are_limited_by_bytes(spark):
+    rows = spark.range(40).select("id", F.repeat(F.lit("x"), 500_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows], pa.int64())], ["id"])
+
+    counted = spread(rows.coalesce(1), "id").mapInArrow(sizes, "id long").collect()
+    assert sum(r["id"] for r in counted) == 40 and max(r["id"] for r in counted) <= BATCH_BYTES // 500_000 + 1
