@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.operators.gradients import fit_heads, head_sums
+from seqframe.operators.gradients import block_sums, fit_blocks, head_sums, row_blocks
 from seqframe.plans.checkpoints import checked_weights
 from seqframe.plans.models import SOFTMAX_HEAD_CKPT, review_features
 from seqframe.session import scratch_dir
@@ -30,10 +30,10 @@ def tune(features: DataFrame, init: dict, out_dir: str, rates=RATES, folds: int
     rows, are fitted in the same passes.
     """
     spark = features.sparkSession
-    train = features.where(F.col("fold").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    train = row_blocks(features.where(F.col("fold").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
     left_out = [*range(folds), None]
-    heads = fit_heads(train, init, [r for r in rates for _ in left_out], left_out * len(rates), steps)
-    unseen = head_sums(train, heads, left_out * len(rates), inside=True)
+    heads = fit_blocks(train, init, [r for r in rates for _ in left_out], left_out * len(rates), steps)
+    unseen = block_sums(train, heads, left_out * len(rates), inside=True)
     sizes = [s.rows for s in unseen[: folds]]
     usable = [0 < n < sum(sizes) for n in sizes]  # rows inside the fold, and outside
     rows = []

@@ -8,7 +8,7 @@ saved, loaded and used in a `Pipeline` like Spark's own models.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel, keyword_only
+from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -110,13 +110,12 @@ class SentimentHead(
         rows = dataset.select(
             _features(dataset, self.getFeaturesCol()).alias("features"), F.col(self.getLabelCol()).cast("int").alias("label"),
             F.lit(0).alias("fold"),
-        ).where(F.col("label").isin(0, 1) & F.col("features").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        ).where(F.col("label").isin(0, 1) & F.col("features").isNotNull())
         one = rows.first()
         if one is None:
             raise ValueError("no row has both features and a label of 0 or 1")
         init = self.init or self._random(len(one["features"]))
         head, = fit_heads(rows, init, [self.getStepSize()], [None], self.getMaxIter())
-        rows.unpersist()
         return self._copyValues(SentimentHeadModel(head))
 
     def write(self) -> MLWriter:
