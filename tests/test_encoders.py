@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seqframe.functions import encoder as E
 from seqframe.operators import pretrained as P
+from seqframe.operators import tokens as T
 from seqframe.plans import encoders as M
 from seqframe.plans.models import real_ids
 from seqframe.sources.tables import load
@@ -104,3 +105,10 @@ def test_jobs_agree(spark):
     compared = {r["model"]: r for r in M.compare_classifiers(spark, d).collect()}
     assert set(compared) == {"binary_head", "softmax_head", "encoder", "pretrained"}
     assert len({r["n_rows"] for r in compared.values()}) == 1 and compared["encoder"]["accuracy"] > 60
+
+
+def test_comparing_classifiers_tokenizes_once(spark, monkeypatch):
+    calls, tokenize = [], T.tokenize
+    monkeypatch.setattr(T, "tokenize", lambda *a, **k: calls.append(1) or tokenize(*a, **k))
+    M.compare_classifiers(spark, tables("odd"))
+    assert len(calls) == 1
