@@ -134,3 +134,18 @@ def test_token_shards_order_and_round_trip(spark, scratch):
     out = f"{scratch}/shards"
     P.write_token_shards(shards, out)
     assert P.shards_read_back_equal(shards, out)
+
+
+def test_texts_are_encoded_a_few_at_a_time():
+    made = Tokenizer(models.WordLevel({"a": 0, "b": 1, "?": 2}, unk_token="?"))
+    made.pre_tokenizer = pre_tokenizers.Whitespace()
+    sizes = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return made.encode_batch_fast(texts, **options)
+
+    texts = ["a b"[: i % 4] for i in range(2 * T.ENCODED_TEXTS + 5)]
+    assert list(T._encoded(Counted(), texts)) == [[[], [0], [0], [0, 1]][i % 4] for i in range(len(texts))]
+    assert sizes == [T.ENCODED_TEXTS, T.ENCODED_TEXTS, 5]
