@@ -112,3 +112,16 @@ def test_comparing_classifiers_tokenizes_once(spark, monkeypatch):
     monkeypatch.setattr(T, "tokenize", lambda *a, **k: calls.append(1) or tokenize(*a, **k))
     M.compare_classifiers(spark, tables("odd"))
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-9])
+def test_single_precision_finds_the_same_reviews_positive(spark, scale):
+    """With the smaller scale all logits are near 0, where double precision must decide."""
+    w = M.encoder_weights(spark, tables("sf0.001"), 1)
+    w["head2.w"] = w["head2.w"] * scale
+    single = {name: t.astype(np.float32) for name, t in w.items()}
+    assert E.encode_start(np.arange(2, 400), single, M.HEADS, M.HALF_WINDOW)[0].dtype == np.float32
+    rows = real_ids(spark, tables("sf0.001")).limit(40).select(
+        M.found_positive(spark, w)("input_ids").alias("positive"), M.encoded(spark, w)("input_ids")["logit"].alias("logit")
+    ).collect()
+    assert rows and all(r["positive"] == (r["logit"] > 0) for r in rows)
